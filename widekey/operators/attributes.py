@@ -87,12 +87,11 @@ def attribute_map(attributes: DataFrame, names: dict[int, str]) -> DataFrame:
 
 
 def dictionary_columns(names: dict[int, str]) -> list[str]:
-    """Distinct dictionary names, in order of their first field id as listed."""
-    seen: list[str] = []
-    for _, name in names.items():
-        if name not in seen:
-            seen.append(name)
-    return seen
+    """Distinct dictionary names, ordered by the least field id bearing each."""
+    first: dict[str, int] = {}
+    for fid, name in names.items():
+        first[name] = min(fid, first.get(name, fid))
+    return sorted(first, key=lambda n: first[n])
 
 
 def pivot_dictionary_fields(attributes: DataFrame, names: dict[int, str], columns=None) -> DataFrame:
