@@ -11,12 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from widekey.jobs.inputs import load_inputs
+from widekey.jobs.inputs import InputPaths, load_inputs
 from widekey.operators import attributes as attr
 from widekey.operators import crosswalk as xw
 from widekey.operators import ordering, writes
 from widekey.operators.conform import conform_schema
 from widekey.plans import migrate as mig
+from widekey.sources.tables import key_guard, read_target_raw
 from widekey.spec import TARGET_COLUMNS
 
 # The service account whose rows ``user_attributes`` fetches by default.
@@ -59,8 +60,9 @@ def user_attributes(spark: SparkSession, folder: str, legacy_id: int = DEFAULT_L
 
 def user_profiles(spark: SparkSession, folder: str, userid: str = DEFAULT_USERID) -> DataFrame:
     """Every stored profile of one new account id (exact string equality)."""
-    profiles = load_inputs(spark, folder).profiles
-    return profiles.where(F.col("userid") == F.lit(userid)).select(*TARGET_COLUMNS)
+    raw = read_target_raw(spark, InputPaths.in_folder(folder).profiles)
+    # Filter before the null-key guard so that the equality reaches the scan.
+    return key_guard(raw.where(F.col("userid") == F.lit(userid))).select(*TARGET_COLUMNS)
 
 
 def conformed_target(spark: SparkSession, folder: str) -> DataFrame:
