@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from widekey.operators.crosswalk import pairs
 from widekey.operators.writes import legacy_summary, unrouted_fields, write_audit
 from widekey.plans.migrate import assert_routable, migrate, migration_progress
-from widekey.sources.store import SnapshotStore
+from widekey.sources.store import SnapshotStore, path_exists
 from widekey.spec import MigrationSpec
 
 
@@ -91,17 +91,13 @@ def plan_ranges(spark: SparkSession, store: SnapshotStore, job: str, mapping: Da
     plan is stored with the job so a restart reuses the same ranges.
     """
     path = f"{store.root}/plans/{job}"
-    existing = None
-    try:
-        existing = spark.read.schema(PLAN_SCHEMA).parquet(path).collect()
-    except Exception:
-        existing = None
-    if not existing:
+    if not path_exists(spark, path):
         cuts = mapping.approxQuantile("legacy_id", [i / n_batches for i in range(1, n_batches)], 0.001)
         uppers = sorted({int(c) + 1 for c in cuts if c is not None})
         rows = [(i, u) for i, u in enumerate(uppers)] + [(len(uppers), None)]
-        spark.createDataFrame(rows, PLAN_SCHEMA).coalesce(1).write.mode("overwrite").parquet(path)
-        existing = spark.read.schema(PLAN_SCHEMA).parquet(path).collect()
+        spark.createDataFrame(rows, PLAN_SCHEMA).coalesce(1).write.parquet(path)
+    # One row per batch: the plan holds n_batches rows.
+    existing = spark.read.schema(PLAN_SCHEMA).parquet(path).collect()
     uppers = sorted(existing, key=lambda r: r.batch)
     out, lower = [], None
     for r in uppers:

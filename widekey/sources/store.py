@@ -28,7 +28,8 @@ LEDGER_SCHEMA = T.StructType(
 )
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists in its file system."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -43,7 +44,7 @@ class Ledger:
     path: str
 
     def entries(self, job: str) -> list:
-        if not _exists(self.spark, self.path):
+        if not path_exists(self.spark, self.path):
             return []
         rows = self.spark.read.schema(LEDGER_SCHEMA).parquet(self.path).where(F.col("job") == job)
         # One row per completed batch: a few per job.

@@ -38,13 +38,24 @@ class StreamPaths:
     quarantine: str
 
 
-def attribute_stream(spark: SparkSession, folder: str, files_per_trigger: int = 8) -> DataFrame:
-    """Attribute rows as a stream of Parquet files, oldest file first."""
-    return (
-        spark.readStream.schema(ATTRIBUTE_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(folder)
-    )
+# Input read per micro-batch when no file count is given.  Every micro-batch
+# rewrites the target snapshot, so micro-batches are sized by bytes and kept
+# large: the number of rewrites is the input volume over this figure.
+MICRO_BATCH_BYTES = 16 << 30
+
+
+def attribute_stream(spark: SparkSession, folder: str, files_per_trigger: int | None = None) -> DataFrame:
+    """Attribute rows as a stream of Parquet files, oldest file first.
+
+    Each micro-batch takes ``files_per_trigger`` files when given, else
+    about ``MICRO_BATCH_BYTES`` bytes of input.
+    """
+    reader = spark.readStream.schema(ATTRIBUTE_SCHEMA)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    else:
+        reader = reader.option("maxBytesPerTrigger", MICRO_BATCH_BYTES)
+    return reader.parquet(folder)
 
 
 def cell_winners(stream: DataFrame, mapping: DataFrame, spec: MigrationSpec) -> DataFrame:
@@ -101,7 +112,7 @@ def run_incremental(
     names: dict[int, str],
     paths: StreamPaths,
     job: str = "incremental",
-    files_per_trigger: int = 8,
+    files_per_trigger: int | None = None,
     with_audit: bool = True,
     with_quarantine: bool = True,
     watermark_delay: str = "1 day",
@@ -170,7 +181,7 @@ def quarantined_stream(
     )
 
 
-def quarantine_query(spark, folder, pair_rows, spec, names, paths: StreamPaths, files_per_trigger=8, watermark_delay="1 day"):
+def quarantine_query(spark, folder, pair_rows, spec, names, paths: StreamPaths, files_per_trigger=None, watermark_delay="1 day"):
     q = quarantined_stream(attribute_stream(spark, folder, files_per_trigger), pair_rows, spec, names, watermark_delay)
     return (
         q.writeStream.format("parquet")
@@ -189,7 +200,7 @@ def run_quarantine(
     spec: MigrationSpec,
     names: dict[int, str],
     paths: StreamPaths,
-    files_per_trigger: int = 8,
+    files_per_trigger: int | None = None,
     watermark_delay: str = "1 day",
 ) -> str:
     """Stream only the quarantine; returns the quarantine table's path."""
