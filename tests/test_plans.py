@@ -57,3 +57,35 @@ def test_numbering_keeps_rows_out_of_a_single_partition(spark, sf):
     broadcast = text.index("BroadcastExchange")
     assert text.index("Exchange SinglePartition") > broadcast
     assert "partial_count" in text[broadcast:]
+
+
+def test_a_key_holding_a_third_of_the_rows_is_split(spark):
+    from pyspark.sql import functions as F
+
+    from widekey.operators.writes import attribute_join
+
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "256KB",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256KB",
+        "spark.sql.shuffle.partitions": "32",
+    }
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        hot = F.when(F.col("id") % 3 == 0, F.lit(0)).otherwise(F.col("id") % 5000 + 1).cast("bigint")
+        attrs = spark.range(600_000).select(
+            hot.alias("legacy_id"), F.lit(5018).alias("field_id"), F.repeat(F.lit("x"), 40).alias("value"),
+            F.col("id").alias("seq"),
+        )
+        pairs = spark.range(1, 5001).select(
+            F.col("id").alias("legacy_id"), F.lit("u").alias("userid"), F.col("id").cast("string").alias("username")
+        ).union(spark.createDataFrame([(0, "svc", "svc")], "legacy_id bigint, userid string, username string"))
+        joined = attribute_join(pairs, attrs)
+        rows = joined.collect()
+        assert len(rows) == 600_000
+        assert "SortMergeJoin(skew=true)" in plan_text(joined)
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
