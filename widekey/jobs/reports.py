@@ -285,3 +285,9 @@ def untouched(spark: SparkSession, folder: str) -> DataFrame:
     i = load_inputs(spark, folder)
     return mig.untouched_profiles(i.profiles, i.mapping, i.attributes, i.routing)
 
+
+
+def write_volume_by_field(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes, profiles written and legacy accounts writing, per routed field."""
+    i = load_inputs(spark, folder)
+    return writes.field_write_volume(xw.pairs(i.mapping, i.profiles), i.attributes, i.routing)

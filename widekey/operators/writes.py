@@ -129,3 +129,37 @@ def top_written_profiles(pair_rows: DataFrame, summary: DataFrame, k: int = 100)
     rank_order = Window.orderBy(F.col("writes").desc(), F.col("userid").asc(), F.col("username").asc())
     ranked = top.withColumn("write_rank", F.row_number().over(rank_order).cast("int"))
     return ranked.select("write_rank", "userid", "username", "writes", "legacy_ids")
+
+
+def field_write_volume(pair_rows: DataFrame, attributes: DataFrame, routing: dict[int, str]) -> DataFrame:
+    """Per routed field: writes (repeats counted), distinct profile keys
+    written and distinct legacy ids writing, for sizing and sign-off.
+
+    Attribute rows are counted per (legacy_id, field_id) and pairs per
+    legacy_id before they meet, so the join sees at most one row per
+    account and field whatever the account's volume.
+    """
+    per_field = routed(attributes, routing).groupBy("legacy_id", "field_id", "target_col").agg(
+        F.count(F.lit(1)).alias("rows")
+    )
+    p = pair_rows.select("legacy_id", "userid", "username")
+    pair_counts = p.groupBy("legacy_id").agg(F.count(F.lit(1)).alias("n_pairs"))
+    volume = (
+        per_field.join(pair_counts, "legacy_id")
+        .groupBy("field_id", "target_col")
+        .agg(
+            F.sum(F.col("rows") * F.col("n_pairs")).alias("writes"),
+            F.count_distinct("legacy_id").alias("legacy_ids"),
+        )
+    )
+    profiles = (
+        per_field.select("legacy_id", "field_id")
+        .join(p, "legacy_id")
+        .select("field_id", "userid", "username")
+        .distinct()
+        .groupBy("field_id")
+        .agg(F.count(F.lit(1)).alias("profiles"))
+    )
+    return volume.join(profiles, "field_id").select(
+        "field_id", "target_col", "writes", "profiles", "legacy_ids"
+    )
