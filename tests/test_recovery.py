@@ -47,8 +47,9 @@ def test_resumed_batches_equal_one_run(spark, scratch, mode, expected):
     assert again == path and store.ledger.done("job") == batches
 
 
+@pytest.mark.parametrize("files", [None, 1])
 @pytest.mark.parametrize("mode,expected", [("patch", PATCHED), ("overwrite", OVERWRITTEN)])
-def test_stream_restart_equals_one_run(spark, scratch, mode, expected):
+def test_stream_restart_equals_one_run(spark, scratch, mode, expected, files):
     folder = write_inputs(spark, f"{scratch}/in", MAPPING, ATTRIBUTES, PROFILES)
     i = load_inputs(spark, folder)
     spec = MigrationSpec(routing=i.routing, mode=mode, on_unrouted="quarantine")
@@ -59,14 +60,24 @@ def test_stream_restart_equals_one_run(spark, scratch, mode, expected):
     cut = F.col("loaded_at") < F.lit("2015-03-02").cast("timestamp")
     # The late row (seq 2, landed on day 5) arrives after the row it must not beat.
     rows.where(cut).write.mode("append").parquet(landing)
-    run_incremental(spark, landing, i.mapping, store, spec, i.names, paths, job="s")
+    # The watermark delay covers the disorder among the files of one landing.
+    run = dict(job="s", files_per_trigger=files, watermark_delay="7 days")
+    run_incremental(spark, landing, i.mapping, store, spec, i.names, paths, **run)
     first_batches = store.ledger.done("s")
     rows.where(~cut).write.mode("append").parquet(landing)
-    path = run_incremental(spark, landing, i.mapping, store, spec, i.names, paths, job="s")
+    path = run_incremental(spark, landing, i.mapping, store, spec, i.names, paths, **run)
     assert store.ledger.done("s") > first_batches
     assert keyed(spark.read.schema(TARGET_SCHEMA).parquet(path)) == expected
+    # Micro-batches wrote deltas of touched rows only; each run compacted once.
+    entries = store.ledger.entries("s")
+    deltas = [e for e in entries if e.kind == "delta"]
+    assert deltas and not store.ledger.deltas("s")
+    for e in deltas:
+        touched = {(r.userid, r.username) for r in spark.read.parquet(e.snapshot_path).collect()}
+        assert touched <= {("u-a", "alice"), ("u-a", "Alice"), ("u-b", "bob")}
     # Nothing new: the checkpoints resume after the last file and nothing is re-applied.
-    run_incremental(spark, landing, i.mapping, store, spec, i.names, paths, job="s")
+    run_incremental(spark, landing, i.mapping, store, spec, i.names, paths, **run)
+    assert store.ledger.entries("s") == entries
     audit = spark.read.parquet(paths.audit)
     assert audit.count() == 20
     quarantined = spark.read.parquet(paths.quarantine)

@@ -1,9 +1,12 @@
 """The keyed profile store: immutable snapshots plus a ledger.
 
 A file table cannot be overwritten while it is being read, so every run
-writes a new snapshot folder and only then appends a ledger row naming it;
-the current target is the snapshot of the latest ledger row.  The ledger is a
-plain Parquet table of (job, batch, last_legacy_id, snapshot_path) with one
+writes a new snapshot folder and only then appends a ledger row naming it.
+Frequent small updates (stream micro-batches) write a *delta* instead: only
+the rows they touch.  The current target is the latest full snapshot with the
+deltas recorded after it laid over it, the newest row of each key winning;
+compaction folds the deltas into a new full snapshot.  The ledger is a plain
+Parquet table of (job, batch, last_legacy_id, snapshot_path, kind) with one
 writer.
 """
 
@@ -24,9 +27,13 @@ LEDGER_SCHEMA = T.StructType(
         T.StructField("batch", T.LongType(), False),
         T.StructField("last_legacy_id", T.LongType(), True),
         T.StructField("snapshot_path", T.StringType(), True),
+        T.StructField("kind", T.StringType(), True),
     ]
 )
 
+SNAPSHOT = "snapshot"
+DELTA = "delta"
+
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists in its file system."""
@@ -47,18 +54,29 @@ class Ledger:
         if not path_exists(self.spark, self.path):
             return []
         rows = self.spark.read.schema(LEDGER_SCHEMA).parquet(self.path).where(F.col("job") == job)
-        # One row per completed batch: a few per job.
-        return sorted(rows.collect(), key=lambda r: r.batch)
+        # One row per completed batch: a few per job.  A delta and the
+        # compaction that follows it may share a batch; the delta comes first.
+        return sorted(rows.collect(), key=lambda r: (r.batch, r.kind != DELTA))
 
     def done(self, job: str) -> set[int]:
         return {r.batch for r in self.entries(job)}
 
     def last(self, job: str):
-        entries = self.entries(job)
-        return entries[-1] if entries else None
-
-    def record(self, job: str, batch: int, last_legacy_id: int | None, snapshot_path: str | None) -> None:
-        row = [(job, int(batch), None if last_legacy_id is None else int(last_legacy_id), snapshot_path)]
+        """The latest full-snapshot entry, or None."""
+        snapshots = [r for r in self.entries(job) if r.kind != DELTA]
+        return snapshots[-1] if snapshots else None
+
+    def deltas(self, job: str) -> list:
+        """Delta entries recorded after the latest full snapshot, oldest first."""
+        pending: list = []
+        for r in self.entries(job):
+            pending = pending + [r] if r.kind == DELTA else []
+        return pending
+
+    def record(
+        self, job: str, batch: int, last_legacy_id: int | None, snapshot_path: str | None, kind: str = SNAPSHOT
+    ) -> None:
+        row = [(job, int(batch), None if last_legacy_id is None else int(last_legacy_id), snapshot_path, kind)]
         self.spark.createDataFrame(row, LEDGER_SCHEMA).coalesce(1).write.mode("append").parquet(self.path)
 
 
@@ -82,7 +100,39 @@ class SnapshotStore:
         return last.snapshot_path if last is not None and last.snapshot_path else self.initial
 
     def current(self, job: str) -> DataFrame:
-        return self.spark.read.schema(TARGET_SCHEMA).parquet(self.current_path(job))
+        """The latest full snapshot with any later deltas laid over it."""
+        base = self.spark.read.schema(TARGET_SCHEMA).parquet(self.current_path(job))
+        deltas = self.ledger.deltas(job)
+        if not deltas:
+            return base
+        layers = None
+        for layer, entry in enumerate(deltas):
+            rows = self.spark.read.schema(TARGET_SCHEMA).parquet(entry.snapshot_path).withColumn(
+                "_layer", F.lit(layer)
+            )
+            layers = rows if layers is None else layers.unionByName(rows)
+        newest = layers.groupBy(*TARGET_KEYS).agg(
+            F.max_by(F.struct(*[F.col(c) for c in TARGET_COLUMNS]), F.col("_layer")).alias("_row")
+        ).select("_row.*")
+        # Delta rows are the touched keys only, so the anti-join side is small.
+        return base.join(newest.select(*TARGET_KEYS), list(TARGET_KEYS), "left_anti").unionByName(newest)
+
+    def write_delta(self, df: DataFrame, job: str, batch: int) -> str:
+        """Write the rows one update touched and record them as a delta."""
+        path = self.side_path("deltas", job, batch)
+        df.select(*TARGET_COLUMNS).write.parquet(path)
+        self.ledger.record(job, batch, None, path, kind=DELTA)
+        return path
+
+    def compact(self, job: str) -> str:
+        """Fold pending deltas into a new full snapshot; returns its path."""
+        deltas = self.ledger.deltas(job)
+        if not deltas:
+            return self.current_path(job)
+        batch = deltas[-1].batch
+        path = self.write_snapshot(self.current(job), job, batch)
+        self.ledger.record(job, batch, None, path)
+        return path
 
     def new_snapshot_path(self, job: str, batch: int) -> str:
         return f"{self.root}/snapshots/{job}/batch={batch:06d}-{uuid.uuid4().hex[:8]}"

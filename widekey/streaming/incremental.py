@@ -6,10 +6,12 @@ its own checkpoint, so a restart neither loses nor re-applies input:
 * cells       routed rows joined to the static crosswalk feed a stateful
               aggregation keeping, per (new id, column) in patch mode or per
               new id in overwrite mode, the write with the greatest
-              (legacy_id, seq).  Each micro-batch's updated winners are
-              applied to the current target, written as a new snapshot and
-              recorded in the ledger under the batch id; a batch id already
-              recorded is skipped.  Ordering by (legacy_id, seq) in state,
+              (legacy_id, seq).  Each micro-batch applies its updated
+              winners to the rows of the new ids they reach and writes just
+              those rows as a delta, recorded in the ledger under the batch
+              id; a batch id already recorded is skipped.  When the run ends
+              the deltas are compacted into one full snapshot, so the target
+              is rewritten once per run, not once per micro-batch.  Ordering by (legacy_id, seq) in state,
               not by arrival, is what keeps a late row from winning.
 * audit       routed rows joined to the static pairs, appended to a file sink.
 * quarantine  unroutable rows of paired legacy ids, de-duplicated on seq
@@ -67,8 +69,10 @@ def cell_winners(stream: DataFrame, mapping: DataFrame, spec: MigrationSpec) ->
     return linked.groupBy("new_id").agg(F.max_by(F.struct("target_col", "value"), order).alias("cell"))
 
 
-def apply_winners(target: DataFrame, winners: DataFrame, mode: str) -> DataFrame:
-    """The target with one micro-batch's updated winners applied."""
+def apply_winners(target: DataFrame, winners: DataFrame, mode: str, touched_only: bool = False) -> DataFrame:
+    """The target with one micro-batch's updated winners applied; with
+    ``touched_only``, just the rows of the new ids the winners reach."""
+    how = "inner" if touched_only else "left"
     if mode == "patch":
         per_id = winners.groupBy("new_id").agg(
             *[
@@ -76,13 +80,13 @@ def apply_winners(target: DataFrame, winners: DataFrame, mode: str) -> DataFrame
                 for c in ATTRIBUTE_COLUMNS
             ]
         )
-        joined = target.join(per_id, target.userid == per_id.new_id, "left")
+        joined = target.join(per_id, target.userid == per_id.new_id, how)
         cols = [
             F.when(F.col(f"_new_{c}").isNotNull(), F.col(f"_new_{c}.value")).otherwise(F.col(c)).alias(c)
             for c in ATTRIBUTE_COLUMNS
         ]
     else:
-        joined = target.join(winners, target.userid == winners.new_id, "left")
+        joined = target.join(winners, target.userid == winners.new_id, how)
         cols = [
             F.when(F.col("cell").isNull(), F.col(c))
             .otherwise(F.when(F.col("cell.target_col") == c, F.col("cell.value")))
@@ -93,12 +97,12 @@ def apply_winners(target: DataFrame, winners: DataFrame, mode: str) -> DataFrame
 
 
 def _apply_batch(store: SnapshotStore, job: str, mode: str):
+    """Each micro-batch writes only the profile rows it touches, as a delta."""
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         if batch_id in store.ledger.done(job):
             return
-        updated = apply_winners(store.current(job), batch, mode)
-        path = store.write_snapshot(updated, job, batch_id)
-        store.ledger.record(job, batch_id, None, path)
+        store.write_delta(apply_winners(store.current(job), batch, mode, touched_only=True), job, batch_id)
 
     return handle
 
@@ -163,7 +167,7 @@ def run_incremental(
     for q in queries:
         if q.exception() is not None:
             raise RuntimeError(f"streaming query failed: {q.exception()}")
-    return store.current_path(job)
+    return store.compact(job)
 
 
 def quarantined_stream(
