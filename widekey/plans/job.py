@@ -39,8 +39,13 @@ def run_batch(
     names: dict[int, str],
     last_legacy_id: int | None = None,
     before_record: Callable[[], None] | None = None,
+    as_delta: bool = False,
 ) -> RunOutputs:
-    """Apply one batch of crosswalk and attribute rows to the current target."""
+    """Apply one batch of crosswalk and attribute rows to the current target.
+
+    With ``as_delta`` only the profile rows the batch touches are written,
+    as a delta over the current target; otherwise a full new snapshot.
+    """
     profiles = store.current(job)
     pair_rows = pairs(mapping, profiles)
     offending = unrouted_fields(pair_rows, attributes, spec.routing, names)
@@ -50,12 +55,17 @@ def run_batch(
     if spec.on_unrouted == "quarantine":
         quarantine = store.side_path("quarantine", job, batch)
         offending.write.parquet(quarantine)
-    snapshot = store.write_snapshot(migrate(profiles, mapping, attributes, spec), job, batch)
+    if not as_delta:
+        snapshot = store.write_snapshot(migrate(profiles, mapping, attributes, spec), job, batch)
     audit = store.side_path("audit", job, batch)
     write_audit(pair_rows, attributes, spec.routing).write.parquet(audit)
     progress = store.side_path("progress", job, batch)
     summary = legacy_summary(attributes, spec.routing)
     migration_progress(mapping, pair_rows, summary, offending).write.parquet(progress)
+    if as_delta:
+        touched = migrate(profiles, mapping, attributes, spec, touched_only=True)
+        snapshot = store.write_delta(touched, job, batch, last_legacy_id, before_record)
+        return RunOutputs(snapshot, audit, quarantine, progress)
     if before_record is not None:
         before_record()
     store.ledger.record(job, batch, last_legacy_id, snapshot)
@@ -130,9 +140,12 @@ def run_resumable(
     """Run the migration in ascending legacy_id ranges, resuming after the last
     recorded batch.  Batches apply in range order, so each later batch's
     writes rank after every earlier one's and the final target equals one
-    uninterrupted run.  ``stop_after`` ends the call after that many new
-    batches; ``before_record`` runs between a batch's data and its ledger row.
-    Returns the current snapshot path.
+    uninterrupted run.  Each batch writes only the profile rows it touches,
+    as a delta; when the last batch is recorded the deltas are compacted into
+    one full snapshot, so the whole target is rewritten once per run.
+    ``stop_after`` ends the call after that many new batches;
+    ``before_record`` runs between a batch's data and its ledger row.
+    Returns the current snapshot path (after compaction when finished).
     """
     done = store.ledger.done(job)
     ran = 0
@@ -152,6 +165,10 @@ def run_resumable(
             names,
             last_legacy_id=None if upper is None else upper - 1,
             before_record=hook,
+            as_delta=True,
         )
         ran += 1
+    plan = plan_ranges(spark, store, job, mapping, n_batches)
+    if {b for b, _, _ in plan} <= store.ledger.done(job):
+        return store.compact(job)
     return store.current_path(job)

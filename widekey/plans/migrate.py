@@ -45,10 +45,14 @@ def account_cells(mapping: DataFrame, summary: DataFrame) -> DataFrame:
     return joined.groupBy("new_id").agg(*cells, last)
 
 
-def migration_frame(profiles: DataFrame, mapping: DataFrame, attributes: DataFrame, routing: dict[int, str]) -> DataFrame:
-    """Every stored profile row beside the writes that reach it."""
+def migration_frame(
+    profiles: DataFrame, mapping: DataFrame, attributes: DataFrame, routing: dict[int, str], touched_only: bool = False
+) -> DataFrame:
+    """Every stored profile row beside the writes that reach it; with
+    ``touched_only``, only the rows some write reaches."""
     cells = account_cells(mapping, legacy_summary(attributes, routing))
-    return profiles.join(cells, profiles.userid == cells.new_id, "left").drop("new_id")
+    how = "inner" if touched_only else "left"
+    return profiles.join(cells, profiles.userid == cells.new_id, how).drop("new_id")
 
 
 def patched_value(c: str) -> F.Column:
@@ -73,9 +77,12 @@ def overwritten(frame: DataFrame) -> DataFrame:
     return frame.select(*TARGET_KEYS, *[cols[c].alias(c) for c in ATTRIBUTE_COLUMNS], *CARRIED_COLUMNS)
 
 
-def migrate(profiles: DataFrame, mapping: DataFrame, attributes: DataFrame, spec: MigrationSpec) -> DataFrame:
-    """The migrated target in ``spec.mode``; validation is the caller's step."""
-    frame = migration_frame(profiles, mapping, attributes, spec.routing)
+def migrate(
+    profiles: DataFrame, mapping: DataFrame, attributes: DataFrame, spec: MigrationSpec, touched_only: bool = False
+) -> DataFrame:
+    """The migrated target in ``spec.mode``; validation is the caller's step.
+    With ``touched_only`` just the rows some write reaches, as a delta."""
+    frame = migration_frame(profiles, mapping, attributes, spec.routing, touched_only)
     result = patched(frame) if spec.mode == "patch" else overwritten(frame)
     return result.select(*TARGET_COLUMNS)
 
