@@ -18,7 +18,7 @@ from widekey.operators.crosswalk import pairs
 from widekey.operators.ordering import clustered_order, write_clustered
 from widekey.operators.writes import write_audit
 from widekey.plans.job import run_migration, run_resumable
-from widekey.plans.migrate import UnroutableFields, migration_frame, patch_delta
+from widekey.plans.migrate import UnroutableFields, migrate, migration_frame, patch_delta
 from widekey.session import new_work_folder
 from widekey.sources.store import SnapshotStore, keyed_upsert
 from widekey.spec import ATTRIBUTE_COLUMNS, CARRIED_COLUMNS, TARGET_COLUMNS, TARGET_SCHEMA, MigrationSpec
@@ -86,8 +86,6 @@ def dictionary_patch_migration(spark: SparkSession, folder: str) -> DataFrame:
     feeds address and field 11, homeaddress, feeds nothing)."""
     inputs = load_inputs(spark, folder)
     routing = {fid: name for fid, name in inputs.names.items() if name in ATTRIBUTE_COLUMNS}
-    from widekey.plans.migrate import migrate
-
     spec = MigrationSpec(routing=routing, mode="patch", on_unrouted="skip")
     return migrate(inputs.profiles, inputs.mapping, inputs.attributes, spec)
 
