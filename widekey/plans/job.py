@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from widekey.operators.crosswalk import pairs
 from widekey.operators.writes import legacy_summary, unrouted_fields, write_audit
+from widekey.plans.lineage import cut_lineage
 from widekey.plans.migrate import assert_routable, migrate, migration_progress
 from widekey.sources.store import SnapshotStore, path_exists
 from widekey.spec import MigrationSpec
@@ -46,25 +47,32 @@ def run_batch(
     With ``as_delta`` only the profile rows the batch touches are written,
     as a delta over the current target; otherwise a full new snapshot.
     """
+    spark = mapping.sparkSession
     profiles = store.current(job)
-    pair_rows = pairs(mapping, profiles)
+    # Pairs and the per-account summary feed validation, the target, the
+    # audit and the counts; each is computed once and kept in the shared
+    # checkpoint folder, so later actions neither recompute them nor depend
+    # on executors that may be gone.
+    pair_rows = cut_lineage(pairs(mapping, profiles))
+    summary = cut_lineage(legacy_summary(attributes, spec.routing))
     offending = unrouted_fields(pair_rows, attributes, spec.routing, names)
     if spec.on_unrouted == "error":
         assert_routable(offending)
     quarantine = None
+    unrouted_rows = offending
     if spec.on_unrouted == "quarantine":
         quarantine = store.side_path("quarantine", job, batch)
         offending.write.parquet(quarantine)
+        unrouted_rows = spark.read.parquet(quarantine)
+    result = migrate(profiles, mapping, attributes, spec, touched_only=as_delta, summary=summary)
     if not as_delta:
-        snapshot = store.write_snapshot(migrate(profiles, mapping, attributes, spec), job, batch)
+        snapshot = store.write_snapshot(result, job, batch)
     audit = store.side_path("audit", job, batch)
     write_audit(pair_rows, attributes, spec.routing).write.parquet(audit)
     progress = store.side_path("progress", job, batch)
-    summary = legacy_summary(attributes, spec.routing)
-    migration_progress(mapping, pair_rows, summary, offending).write.parquet(progress)
+    migration_progress(mapping, pair_rows, summary, unrouted_rows).write.parquet(progress)
     if as_delta:
-        touched = migrate(profiles, mapping, attributes, spec, touched_only=True)
-        snapshot = store.write_delta(touched, job, batch, last_legacy_id, before_record)
+        snapshot = store.write_delta(result, job, batch, last_legacy_id, before_record)
         return RunOutputs(snapshot, audit, quarantine, progress)
     if before_record is not None:
         before_record()

@@ -46,11 +46,19 @@ def account_cells(mapping: DataFrame, summary: DataFrame) -> DataFrame:
 
 
 def migration_frame(
-    profiles: DataFrame, mapping: DataFrame, attributes: DataFrame, routing: dict[int, str], touched_only: bool = False
+    profiles: DataFrame,
+    mapping: DataFrame,
+    attributes: DataFrame,
+    routing: dict[int, str],
+    touched_only: bool = False,
+    summary: DataFrame | None = None,
 ) -> DataFrame:
     """Every stored profile row beside the writes that reach it; with
-    ``touched_only``, only the rows some write reaches."""
-    cells = account_cells(mapping, legacy_summary(attributes, routing))
+    ``touched_only``, only the rows some write reaches.  ``summary`` is
+    ``legacy_summary(attributes, routing)`` when the caller already holds it."""
+    if summary is None:
+        summary = legacy_summary(attributes, routing)
+    cells = account_cells(mapping, summary)
     how = "inner" if touched_only else "left"
     return profiles.join(cells, profiles.userid == cells.new_id, how).drop("new_id")
 
@@ -78,11 +86,16 @@ def overwritten(frame: DataFrame) -> DataFrame:
 
 
 def migrate(
-    profiles: DataFrame, mapping: DataFrame, attributes: DataFrame, spec: MigrationSpec, touched_only: bool = False
+    profiles: DataFrame,
+    mapping: DataFrame,
+    attributes: DataFrame,
+    spec: MigrationSpec,
+    touched_only: bool = False,
+    summary: DataFrame | None = None,
 ) -> DataFrame:
     """The migrated target in ``spec.mode``; validation is the caller's step.
     With ``touched_only`` just the rows some write reaches, as a delta."""
-    frame = migration_frame(profiles, mapping, attributes, spec.routing, touched_only)
+    frame = migration_frame(profiles, mapping, attributes, spec.routing, touched_only, summary)
     result = patched(frame) if spec.mode == "patch" else overwritten(frame)
     return result.select(*TARGET_COLUMNS)
 
