@@ -45,18 +45,35 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 @dataclass
 class Ledger:
-    """Completed batches of each job; rows are appended after their data."""
+    """Completed batches of each job; rows are appended after their data.
+
+    The ledger has one writer, so the entries read for a job are kept and
+    extended by ``record`` instead of being read back after every append.
+    """
 
     spark: SparkSession
     path: str
 
+    def __post_init__(self) -> None:
+        self._entries: dict[str, list] = {}
+
     def entries(self, job: str) -> list:
+        if job not in self._entries:
+            self._entries[job] = self._read(job)
+        return list(self._entries[job])
+
+    def _read(self, job: str) -> list:
         if not path_exists(self.spark, self.path):
             return []
         rows = self.spark.read.schema(LEDGER_SCHEMA).parquet(self.path).where(F.col("job") == job)
-        # One row per completed batch: a few per job.  A delta and the
-        # compaction that follows it may share a batch; the delta comes first.
-        return sorted(rows.collect(), key=lambda r: (r.batch, r.kind != DELTA))
+        # One row per completed batch: a few per job.
+        return self._ordered(rows.collect())
+
+    @staticmethod
+    def _ordered(rows: list) -> list:
+        # A delta and the compaction that follows it may share a batch; the
+        # delta comes first.
+        return sorted(rows, key=lambda r: (r.batch, r.kind != DELTA))
 
     def done(self, job: str) -> set[int]:
         return {r.batch for r in self.entries(job)}
@@ -78,6 +95,8 @@ class Ledger:
     ) -> None:
         row = [(job, int(batch), None if last_legacy_id is None else int(last_legacy_id), snapshot_path, kind)]
         self.spark.createDataFrame(row, LEDGER_SCHEMA).coalesce(1).write.mode("append").parquet(self.path)
+        if job in self._entries:
+            self._entries[job] = self._ordered(self._entries[job] + [T.Row(*LEDGER_SCHEMA.fieldNames())(*row[0])])
 
 
 @dataclass
@@ -91,9 +110,12 @@ class SnapshotStore:
     root: str
     initial: str
 
+    def __post_init__(self) -> None:
+        self._ledger = Ledger(self.spark, f"{self.root}/ledger")
+
     @property
     def ledger(self) -> Ledger:
-        return Ledger(self.spark, f"{self.root}/ledger")
+        return self._ledger
 
     def current_path(self, job: str) -> str:
         last = self.ledger.last(job)
