@@ -8,6 +8,7 @@ A failure before the ledger row leaves the previous target current.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,7 @@ from widekey.operators.crosswalk import pairs
 from widekey.operators.writes import legacy_summary, unrouted_fields, write_audit
 from widekey.plans.lineage import cut_lineage
 from widekey.plans.migrate import assert_routable, migrate, migration_progress
-from widekey.sources.store import SnapshotStore, path_exists
+from widekey.sources.store import DELTA, SNAPSHOT, SnapshotStore, path_exists
 from widekey.spec import MigrationSpec
 
 
@@ -47,7 +48,6 @@ def run_batch(
     With ``as_delta`` only the profile rows the batch touches are written,
     as a delta over the current target; otherwise a full new snapshot.
     """
-    spark = mapping.sparkSession
     profiles = store.current(job)
     # Pairs and the per-account summary feed validation, the target, the
     # audit and the counts; each is computed once and kept in the shared
@@ -58,25 +58,30 @@ def run_batch(
     offending = unrouted_fields(pair_rows, attributes, spec.routing, names)
     if spec.on_unrouted == "error":
         assert_routable(offending)
-    quarantine = None
-    unrouted_rows = offending
-    if spec.on_unrouted == "quarantine":
-        quarantine = store.side_path("quarantine", job, batch)
-        offending.write.parquet(quarantine)
-        unrouted_rows = spark.read.parquet(quarantine)
-    result = migrate(profiles, mapping, attributes, spec, touched_only=as_delta, summary=summary)
-    if not as_delta:
-        snapshot = store.write_snapshot(result, job, batch)
+    quarantine = store.side_path("quarantine", job, batch) if spec.on_unrouted == "quarantine" else None
     audit = store.side_path("audit", job, batch)
-    write_audit(pair_rows, attributes, spec.routing).write.parquet(audit)
     progress = store.side_path("progress", job, batch)
-    migration_progress(mapping, pair_rows, summary, unrouted_rows).write.parquet(progress)
-    if as_delta:
-        snapshot = store.write_delta(result, job, batch, last_legacy_id, before_record)
-        return RunOutputs(snapshot, audit, quarantine, progress)
+    result = migrate(profiles, mapping, attributes, spec, touched_only=as_delta, summary=summary)
+    # The outputs are independent, so they are written as concurrent Spark
+    # jobs; the ledger row follows only when every one has succeeded.
+    outputs = {
+        "audit": lambda: write_audit(pair_rows, attributes, spec.routing).write.parquet(audit),
+        "progress": lambda: migration_progress(mapping, pair_rows, summary, offending).write.parquet(progress),
+        "target": (
+            (lambda: store.write_delta_data(result, job, batch))
+            if as_delta
+            else (lambda: store.write_snapshot(result, job, batch))
+        ),
+    }
+    if quarantine is not None:
+        outputs["quarantine"] = lambda: offending.write.parquet(quarantine)
+    with ThreadPoolExecutor(max_workers=len(outputs)) as pool:
+        futures = {name: pool.submit(fn) for name, fn in outputs.items()}
+        done = {name: f.result() for name, f in futures.items()}
+    snapshot = done["target"]
     if before_record is not None:
         before_record()
-    store.ledger.record(job, batch, last_legacy_id, snapshot)
+    store.ledger.record(job, batch, last_legacy_id, snapshot, kind=DELTA if as_delta else SNAPSHOT)
     return RunOutputs(snapshot, audit, quarantine, progress)
 
 

@@ -139,13 +139,15 @@ class SnapshotStore:
         # Delta rows are the touched keys only, so the anti-join side is small.
         return base.join(newest.select(*TARGET_KEYS), list(TARGET_KEYS), "left_anti").unionByName(newest)
 
-    def write_delta(self, df: DataFrame, job: str, batch: int, last_legacy_id: int | None = None, before_record=None) -> str:
-        """Write the rows one update touched and record them as a delta;
-        ``before_record`` runs between the data and its ledger row."""
+    def write_delta_data(self, df: DataFrame, job: str, batch: int) -> str:
+        """Write the rows one update touched, unrecorded; returns the path."""
         path = self.side_path("deltas", job, batch)
         df.select(*TARGET_COLUMNS).write.parquet(path)
-        if before_record is not None:
-            before_record()
+        return path
+
+    def write_delta(self, df: DataFrame, job: str, batch: int, last_legacy_id: int | None = None) -> str:
+        """Write the rows one update touched and record them as a delta."""
+        path = self.write_delta_data(df, job, batch)
         self.ledger.record(job, batch, last_legacy_id, path, kind=DELTA)
         return path
 
