@@ -28,9 +28,9 @@ def test_partitioned_read_needs_bounds():
 
 
 def test_crosswalk_projection_runs_in_the_database():
-    sub = mapping_subquery("legacyusers")
-    assert sub.startswith("(SELECT legacy_id, CAST(new_id AS VARCHAR(64)) AS new_id, username FROM legacyusers)")
-    src = JdbcTable("jdbc:x", "legacyusers")
+    sub = mapping_subquery("crosswalk")
+    assert sub.startswith("(SELECT legacy_id, CAST(new_id AS VARCHAR(64)) AS new_id, username FROM crosswalk)")
+    src = JdbcTable("jdbc:x", "crosswalk")
     assert jdbc_read_options(src, dbtable=sub, schema=MAPPING_SCHEMA)["dbtable"] == sub
 
 

@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from widekey.functions.expressions import audit_message, lookup
 from widekey.operators.attributes import routed, unrouted
 from widekey.operators.crosswalk import links, pairs
+from widekey.plans.lineage import cut_lineage
 from widekey.sources.store import SnapshotStore
 from widekey.spec import ATTRIBUTE_COLUMNS, ATTRIBUTE_SCHEMA, CARRIED_COLUMNS, TARGET_COLUMNS, TARGET_KEYS, MigrationSpec
 
@@ -134,7 +135,10 @@ def run_incremental(
         .trigger(availableNow=True)
         .start()
     )
-    pair_rows = pairs(mapping, profiles)
+    # The pairs are static for the run; materialised once so that each
+    # micro-batch of the audit and quarantine streams reads them instead of
+    # joining the crosswalk to the profiles again.
+    pair_rows = cut_lineage(pairs(mapping, profiles).select("legacy_id", "userid", "username"))
     if with_audit:
         stream = attribute_stream(spark, folder, files_per_trigger)
         audit = (
@@ -208,7 +212,8 @@ def run_quarantine(
     watermark_delay: str = "1 day",
 ) -> str:
     """Stream only the quarantine; returns the quarantine table's path."""
-    q = quarantine_query(spark, folder, pairs(mapping, profiles), spec, names, paths, files_per_trigger, watermark_delay)
+    paired = cut_lineage(pairs(mapping, profiles).select("legacy_id").distinct())
+    q = quarantine_query(spark, folder, paired, spec, names, paths, files_per_trigger, watermark_delay)
     q.awaitTermination()
     if q.exception() is not None:
         raise RuntimeError(f"streaming query failed: {q.exception()}")
