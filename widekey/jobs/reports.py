@@ -291,3 +291,8 @@ def write_volume_by_field(spark: SparkSession, folder: str) -> DataFrame:
     """Writes, profiles written and legacy accounts writing, per routed field."""
     i = load_inputs(spark, folder)
     return writes.field_write_volume(xw.pairs(i.mapping, i.profiles), i.attributes, i.routing)
+
+
+def loose_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Per field, values that differ only by surrounding white space or case."""
+    return attr.loose_value_variants(load_inputs(spark, folder).attributes)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from widekey.functions.expressions import is_padded, lookup
+from widekey.functions.expressions import is_padded, lookup, loose_text
 from widekey.spec import ATTRIBUTE_COLUMNS
 
 
@@ -252,3 +252,25 @@ def orphan_attributes(attributes: DataFrame, mapping: DataFrame, routing: dict[i
     )
     known = mapping.select("legacy_id")
     return per_account.join(known, "legacy_id", "left_anti")
+
+
+def loose_value_variants(attributes: DataFrame) -> DataFrame:
+    """Per field id: distinct values, distinct values once surrounding white
+    space is removed and case is folded, and how many of those loose values
+    are spelt in more than one exact way.
+
+    The migration carries values verbatim, so this measures how much
+    near-duplicate text it carries.  Over distinct seq and non-null values.
+    Three aggregations, each keyed more coarsely than the last, so a hot
+    field is reduced map-side at every step.
+    """
+    rows = distinct_rows(attributes).where(F.col("field_id").isNotNull() & F.col("value").isNotNull())
+    spellings = rows.groupBy("field_id", loose_text(F.col("value")).alias("loose"), "value").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    per_loose = spellings.groupBy("field_id", "loose").agg(F.count(F.lit(1)).alias("spellings"))
+    return per_loose.groupBy("field_id").agg(
+        F.sum("spellings").cast("bigint").alias("distinct_values"),
+        F.count(F.lit(1)).alias("loose_values"),
+        F.count_if(F.col("spellings") > 1).alias("variant_groups"),
+    )
