@@ -140,3 +140,16 @@ def test_clusters_link_accounts_through_shared_ids(spark, inputs):
            for r in reports.legacy_account_clusters(spark, inputs).collect()}
     assert got[6] == (1, 2, 1) and got[1] == (1, 2, 1)
     assert got[3] == (3, 1, 0)
+
+
+def test_strict_mapping_stops_before_writing(spark, scratch, inputs):
+    from widekey.plans.job import run_migration
+    from widekey.sources.store import SnapshotStore
+    from widekey.spec import MigrationSpec
+
+    i = load_inputs(spark, inputs)
+    store = SnapshotStore(spark, f"{scratch}/store", i.paths.profiles)
+    spec = MigrationSpec(routing=i.routing, strict_mapping=True)
+    with pytest.raises(MappingInvalid):
+        run_migration(store, "m", i.mapping, i.attributes, spec, i.names)
+    assert store.ledger.done("m") == set()

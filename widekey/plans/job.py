@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from widekey.operators.crosswalk import pairs
+from widekey.operators.crosswalk import assert_mapping_valid, pairs
 from widekey.operators.writes import legacy_summary, unrouted_fields, write_audit
 from widekey.plans.lineage import cut_lineage
 from widekey.plans.migrate import assert_routable, migrate, migration_progress
@@ -48,6 +48,8 @@ def run_batch(
     With ``as_delta`` only the profile rows the batch touches are written,
     as a delta over the current target; otherwise a full new snapshot.
     """
+    if spec.strict_mapping:
+        assert_mapping_valid(mapping)
     profiles = store.current(job)
     # Pairs and the per-account summary feed validation, the target, the
     # audit and the counts; each is computed once and kept in the shared

@@ -124,11 +124,15 @@ class MigrationSpec:
     on_unrouted  "error" aborts before writing when a paired legacy id has an
                  unroutable row; "skip" ignores such rows; "quarantine" ignores
                  them and also writes them to a quarantine table.
+    strict_mapping  stop before writing when the crosswalk has any problem
+                 other than repeated rows (null or malformed new ids,
+                 conflicting new ids, missing usernames).
     """
 
     routing: dict[int, str] = field(default_factory=lambda: dict(LIVE_ROUTING))
     mode: str = "patch"
     on_unrouted: str = "quarantine"
+    strict_mapping: bool = False
 
     def __post_init__(self) -> None:
         if self.mode not in MODES:
