@@ -241,25 +241,36 @@ def migration_progress(
     unrouted_rows: DataFrame,
 ) -> DataFrame:
     """One row of counts: crosswalk rows, pairs, unmatched rows, writes,
-    touched profiles and unroutable rows.  Each count is an uncorrelated
-    scalar subquery over the tables."""
+    touched profiles and unroutable rows.
+
+    Three passes, each an uncorrelated scalar subquery returning a struct:
+    the crosswalk against its matched new ids, the pairs against the
+    one-row-per-account summary, and the unroutable rows."""
+    matched = pair_rows.select("new_id").distinct().withColumn("_matched", F.lit(True))
+    crosswalk = mapping.join(matched, "new_id", "left").select(
+        F.struct(
+            F.count(F.lit(1)).alias("rows"),
+            F.count_if(F.col("_matched").isNull()).alias("unmatched"),
+        )
+    )
     per_pair = pair_rows.select("legacy_id", "userid", "username").join(
-        summary.select("legacy_id", "n_routed"), "legacy_id"
+        summary.select("legacy_id", "n_routed"), "legacy_id", "left"
     )
-    matched_rows = (
-        mapping.where(F.col("new_id").isNotNull())
-        .join(pair_rows.select("new_id").distinct(), "new_id", "left_semi")
-        .agg(F.count(F.lit(1)))
+    touched_key = F.when(F.col("n_routed") > 0, F.struct("userid", "username"))
+    writes_ = per_pair.select(
+        F.struct(
+            F.count(F.lit(1)).alias("pairs"),
+            F.coalesce(F.sum("n_routed"), F.lit(0)).alias("writes"),
+            F.count_distinct(touched_key).alias("touched"),
+        )
     )
-    total_rows = mapping.agg(F.count(F.lit(1)))
-    spark = mapping.sparkSession
-    return spark.range(1).select(
-        total_rows.scalar().cast("bigint").alias("mapping_rows"),
-        pair_rows.agg(F.count(F.lit(1))).scalar().cast("bigint").alias("pairs"),
-        (total_rows.scalar() - matched_rows.scalar()).cast("bigint").alias("unmatched_rows"),
-        per_pair.agg(F.coalesce(F.sum("n_routed"), F.lit(0))).scalar().cast("bigint").alias("writes"),
-        per_pair.select("userid", "username").distinct().agg(F.count(F.lit(1))).scalar().cast("bigint").alias(
-            "touched_profiles"
-        ),
+    c = crosswalk.scalar()
+    w = writes_.scalar()
+    return mapping.sparkSession.range(1).select(
+        c["rows"].cast("bigint").alias("mapping_rows"),
+        w["pairs"].cast("bigint").alias("pairs"),
+        c["unmatched"].cast("bigint").alias("unmatched_rows"),
+        w["writes"].cast("bigint").alias("writes"),
+        w["touched"].cast("bigint").alias("touched_profiles"),
         unrouted_rows.agg(F.count(F.lit(1))).scalar().cast("bigint").alias("unrouted_rows"),
     )
