@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from widekey.functions.expressions import is_canonical_id, loose_text
+from widekey.operators.components import connected_components
 from widekey.plans.lineage import cut_lineage
 
 
@@ -141,35 +142,21 @@ def username_mismatch(mapping: DataFrame, profiles: DataFrame) -> DataFrame:
     )
 
 
-def account_clusters(mapping: DataFrame, max_iterations: int = 100) -> DataFrame:
+def account_clusters(mapping: DataFrame) -> DataFrame:
     """Connected components of legacy ids linked through shared new ids.
 
-    Label propagation over the bipartite graph legacy_id -- new_id: each round
-    gives every new id the least label of its legacy ids and every legacy id
-    the least label of its new ids, until no label changes.  Rounds are
-    bounded by the component diameter; lineage is cut each round.
+    Each legacy id is linked to the least legacy id of every new id it maps
+    to, which connects the same accounts as linking all sharers pairwise.
     """
     edges = cut_lineage(links(mapping).distinct())
-    labels = cut_lineage(mapping.select("legacy_id").distinct().withColumn("label", F.col("legacy_id")))
-    for _ in range(max_iterations):
-        via_new = (
-            edges.join(labels, "legacy_id")
-            .groupBy("new_id")
-            .agg(F.min("label").alias("nlabel"))
-        )
-        offered = edges.join(via_new, "new_id").groupBy("legacy_id").agg(F.min("nlabel").alias("offer"))
-        updated = labels.join(offered, "legacy_id", "left").select(
-            "legacy_id",
-            F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"),
-            (F.col("offer") < F.col("label")).alias("changed"),
-        )
-        updated = cut_lineage(updated)
-        if not updated.where(F.col("changed")).limit(1).collect():
-            labels = updated.select("legacy_id", "label")
-            break
-        labels = updated.select("legacy_id", "label")
-    else:
-        raise RuntimeError(f"account clusters did not converge in {max_iterations} rounds")
+    least = edges.groupBy("new_id").agg(F.min("legacy_id").alias("least_id"))
+    found = connected_components(edges.join(least, "new_id"), "legacy_id", "least_id")
+    labels = cut_lineage(
+        mapping.select("legacy_id")
+        .distinct()
+        .join(found.withColumnRenamed("node", "legacy_id"), "legacy_id", "left")
+        .select("legacy_id", F.coalesce("component", "legacy_id").alias("label"))
+    )
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_legacy_ids"))
     new_counts = (
         edges.join(labels, "legacy_id")
