@@ -5,8 +5,8 @@ with ordered thresholds: P(severity > k) = sigmoid(score - threshold k).  All
 grades share the weights, so rare grave examples profit from the mild ones.  The
 output is the expected severity, the sum of these probabilities.
 
-A text's features are the words it has, each once; a word is hashed, and only
-words that enough of the fitted documents share have a weight.
+A text's features are the words it has and the beginnings of words, each once.  They
+are hashed, and only those that enough of the fitted documents share have a weight.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from widekey.llm.arrays import utf8, word_hashes
+from widekey.llm.arrays import pieces, utf8, word_hashes
 
 #: Labelled documents that the model is fitted on, about, by hash of their id.
 SAMPLE = 12_000
@@ -28,6 +28,12 @@ SAMPLE = 12_000
 #: A word needs this many of the fitted documents to have a weight.
 LEAST_DOCUMENTS = 8
 
+#: Standard deviations by which a word must be more frequent in toxic texts than by chance.
+CLEAR = 6
+
+#: Bytes of a word's beginning, which is a feature beside the word itself.
+STEM = 4
+
 #: Expected severity from which a document counts as toxic.
 REJECT = 0.5
 
@@ -36,9 +42,23 @@ _GAP = np.array([not (48 <= b <= 57 or 65 <= b <= 90 or 97 <= b <= 122 or b > 12
 
 
 def features(texts: pd.Series) -> list[np.ndarray]:
-    """The sorted distinct word hashes of each text."""
-    hashes, at = word_hashes(*utf8(pa.array(texts, pa.large_string(), from_pandas=True)), _GAP)
-    return [np.unique(hashes[a:b]) for a, b in zip(at[:-1], at[1:], strict=True)]
+    """The sorted distinct hashes of each text's words and of their beginnings."""
+    rows: list[np.ndarray] = []
+    column = pa.RecordBatch.from_arrays([pa.array(texts, pa.large_string(), from_pandas=True)], ["text"])
+    for part in pieces(iter([column]), limit=1 << 19):
+        data, offsets = utf8(part.column("text"))
+        words, at = word_hashes(data, offsets, _GAP)
+        # Cut every word after its first letters; endings vary with grammar.
+        inside = ~_GAP[data]
+        begins = inside.copy()
+        begins[1:] &= ~inside[:-1]
+        begins[offsets[:-1][offsets[:-1] < len(data)]] = True
+        place = np.arange(len(data))
+        depth = place - np.maximum.accumulate(np.where(begins, place, 0))
+        stems, _ = word_hashes(np.where(depth < STEM, data, np.uint8(32)), offsets, _GAP)
+        both = np.stack([words, stems ^ np.uint64(1)], axis=1)
+        rows += [np.unique(both[a:b]) for a, b in zip(at[:-1], at[1:], strict=True)]
+    return rows
 
 
 @dataclass
@@ -76,9 +96,15 @@ def fit_severity(rows: list[np.ndarray], grades: np.ndarray, steps: int = 400, p
     """
     top = int(grades.max(initial=0))
     words, documents = np.unique(np.concatenate([np.zeros(0, np.uint64), *rows]), return_counts=True)
-    words = words[documents >= LEAST_DOCUMENTS]
     if not top:
         return SeverityModel(words[:0], np.zeros(0), np.zeros(0))
+    # Words that are not clearly more frequent in graded texts would only add noise,
+    # and the more of it the longer a text is.
+    graded_rows, _ = _indices([r for r, g in zip(rows, grades, strict=True) if g], words)
+    chance = (grades > 0).mean()
+    surplus = np.bincount(graded_rows, minlength=len(words)) - documents * chance
+    clear = surplus >= CLEAR * np.sqrt(documents * chance * (1 - chance))
+    words = words[(documents >= LEAST_DOCUMENTS) & clear]
     flat, at = _indices(rows, words)
     row = np.repeat(np.arange(len(rows)), np.diff(at))
     above = (grades[:, None] > np.arange(top)).astype(float)
