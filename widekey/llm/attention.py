@@ -98,11 +98,12 @@ class AttentionModel:
             read, aim = inputs[i : i + batch], targets[i : i + batch]
             look = project("query", read[:, BEFORE:]) @ project("key", read).transpose(0, 2, 1)
             look += _MASK
-            np.exp(look, out=look)
+            # The bounds keep sums finite and above zero.
+            np.exp(np.clip(look, -60, 60, out=look), out=look)
             share = look @ project("value", read)
             share /= look.sum(axis=2, keepdims=True)
             share += project("last", read[:, BEFORE:])
-            np.exp(share, out=share)
+            np.exp(np.clip(share, -60, 60, out=share), out=share)
             p = np.einsum("wtk,wtk->wt", share, self.topics[aim]) / share.sum(axis=2)
             p[aim == len(self.topics) - 1] /= self.rest
             total += np.bincount(text[i : i + batch], np.where(aim < 0, 0, np.log10(p)).sum(axis=1), len(total))
