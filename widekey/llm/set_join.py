@@ -17,13 +17,14 @@ cut into tiles, and each pair of tiles is a task of its own.
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections.abc import Iterator
 from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from widekey.llm.arrays import mix, pieces, shingles, utf8, word_hashes
@@ -31,12 +32,15 @@ from widekey.llm.rows import runs
 from widekey.operators.components import connected_components
 from widekey.plans.lineage import cut_lineage
 
-#: Characters of text in one tile of a large block.
+#: Bytes of text in one tile of a large block.
 TILE = 4 << 20
 
 #: Children of a tree node.
 FAN = 16
 
+#: Rows that a task sorts at a time, and the most frequent shingles set aside.
+PORTION, FREQUENT = 2_000_000, 500_000
+
 
 def shingle_sets(texts: pa.Array, n: int) -> list[np.ndarray]:
     """The sorted shingle hashes of each text; none for a text without words."""
@@ -49,31 +53,48 @@ def class_id(own: np.ndarray) -> int:
     return int.from_bytes(blake2b(own.tobytes(), digest_size=8).digest(), "little") >> 1
 
 
-def part_keys(own: np.ndarray, percent: int) -> np.ndarray:
+def _parts(own: np.ndarray, level: int, parts: int) -> tuple[np.ndarray, np.ndarray]:
+    """Names of a set's parts, and which have at least two shingles."""
+    place = (mix(own + np.uint64(level)) % np.uint64(parts)).astype(np.int64)
+    sums = np.zeros(parts, np.uint64)
+    np.add.at(sums, place, mix(own))
+    names = mix(sums + np.arange(parts, dtype=np.uint64) + np.uint64((level + 1) << 40))
+    return names, np.bincount(place, minlength=parts) > 1
+
+
+def part_keys(own: np.ndarray, percent: int, frequent: np.ndarray) -> np.ndarray:
     """Hashes of a set's parts; two linked sets have at least one in common.
 
     Sizes fall into levels whose bounds grow by 1 / t**2.  The larger set of a pair
     decides the number of parts, so a set near the top of its level is also cut as
     the level above requires.
+
+    Parts are made without ``frequent`` shingles (sorted), which only takes
+    differences away, and parts of less than two shingles are passed over, so that
+    common lines do not tie unlike sets together.  A pair may then have no part left
+    that its differences do not touch; but in that case each of the two sees that it
+    has too many weak parts, and both give the names of their next kind of parts too.
     """
     t = percent / 100
     growth = 1 / t**2 if t < 1 else 2.0
     own_level = int(math.log(len(own)) / math.log(growth) + 1e-9)
+    rare = own
+    if len(frequent):
+        rare = own[frequent[np.minimum(np.searchsorted(frequent, own), len(frequent) - 1)] != own]
     keys = []
     for level in (own_level, own_level + 1):
         if level > own_level and len(own) < t * growth**level - 1:
             break
+        # At most 2 * larger * (1 - t) / (1 + t) shingles differ.
         differ = int(2 * growth ** (level + 1) * (1 - t) / (1 + t) + 1e-9)
-        # Spare parts, so that more than the untouched ones are hardly ever empty.
-        parts = differ + 1 + (4 + differ // 16 if differ else 0)
-        place = (mix(own + np.uint64(level)) % np.uint64(parts)).astype(np.int64)
-        sums = np.zeros(parts, np.uint64)
-        np.add.at(sums, place, mix(own))
-        names = mix(sums + np.arange(parts, dtype=np.uint64) + np.uint64((level + 1) << 40))
-        filled = np.bincount(place, minlength=parts) > 0
-        # If all parts left untouched by the differences could be empty in both sets,
-        # then both have that many empty parts, and both give their names too.
-        keys.append(names if parts - filled.sum() >= parts - differ else names[filled])
+        parts = differ + 1 + (1 + differ // 6 if differ else 0)
+        names, strong = _parts(rare, level, parts)
+        keys.append(names[strong])
+        if parts - strong.sum() >= parts - differ:
+            names, strong = _parts(own, level, parts)
+            keys.append(mix(names[strong]))
+            if parts - strong.sum() >= parts - differ:
+                keys.append(mix(names[~strong]))
     return np.concatenate(keys)
 
 
@@ -139,41 +160,81 @@ def join_sets(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     return links
 
 
-def _scan(documents: DataFrame, n: int) -> DataFrame:
-    """``doc_id``, ``hash`` of the text, ``n_shingles``, ``chars`` and ``class`` (null without words)."""
-
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in pieces(batches):
-            sets = shingle_sets(batch.column("text"), n)
-            yield pa.RecordBatch.from_pydict(
-                {
-                    "doc_id": batch.column("doc_id"),
-                    "hash": batch.column("hash"),
-                    "chars": batch.column("chars"),
-                    "n_shingles": pa.array([len(x) for x in sets], pa.int64()),
-                    "class": pa.array([class_id(x) if len(x) else None for x in sets], pa.int64()),
-                }
-            )
-
-    rows = documents.select("doc_id", F.xxhash64("text").alias("hash"), F.coalesce(F.length("text"), F.lit(0)).alias("chars"), "text")
-    return rows.mapInArrow(scan, "doc_id bigint, hash bigint, chars int, n_shingles bigint, class bigint")
+def _frequent(documents: DataFrame, n: int) -> np.ndarray:
+    """Some shingles that many documents have, sorted.
 
+    Which ones are missed or added changes the work, not the result.  So a fifth of the
+    documents is counted, in portions, and the list is bounded.
+    """
 
-def _blocks(documents: DataFrame, n: int, percent: int) -> DataFrame:
-    """``node`` (a class) and ``component`` for classes that share a part with another."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for batch in itertools.chain(pieces(batches), [None]):
+            if batch is not None:
+                found = shingle_sets(batch.column("text"), n)
+                held += found
+                size += sum(map(len, found))
+            if held and (batch is None or size > PORTION):
+                found, times = np.unique(np.concatenate(held), return_counts=True)
+                often = times > 2
+                yield pa.RecordBatch.from_arrays([found[often].view(np.int64), times[often]], ["shingle", "times"])
+                held, size = [], 0
+
+    rows = documents.where(F.pmod(F.xxhash64("doc_id"), F.lit(5)) == 0).select("text")
+    counts = rows.mapInArrow(count, "shingle bigint, times bigint").groupBy("shingle").agg(F.sum("times").alias("times"))
+    top = counts.orderBy(F.desc("times"), "shingle").limit(FREQUENT).select("shingle").toPandas()
+    return np.sort(top["shingle"].to_numpy(np.int64).view(np.uint64))
+
+
+def _scan(documents: DataFrame, n: int, percent: int) -> DataFrame:
+    """``doc_id``, ``hash`` of the text, ``n_shingles``, ``size`` in bytes, ``class`` (null
+    without words) and ``parts`` of each row."""
+    frequent = documents.sparkSession.sparkContext.broadcast(_frequent(documents, n))
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches):
-            found = {class_id(x): x for x in shingle_sets(batch.column("text"), n) if len(x)}
-            keys = [part_keys(x, percent) for x in found.values()]
-            if keys:
-                owner = np.repeat(np.array(list(found), np.int64), [len(k) for k in keys])
-                yield pa.RecordBatch.from_arrays([np.concatenate(keys).view(np.int64), owner], ["part", "class"])
-
-    parts = documents.select("text").mapInArrow(cut, "part bigint, class bigint")
-    least = F.min("class").over(Window.partitionBy("part"))
-    edges = parts.withColumn("least", least).where(F.col("class") != F.col("least")).select("class", "least").distinct()
-    return connected_components(edges, "class", "least")
+            sets = shingle_sets(batch.column("text"), n)
+            classes = [class_id(x) if len(x) else None for x in sets]
+            # Of equal sets in a batch one gives the parts.
+            first = {c: i for i, c in reversed(list(enumerate(classes)))}
+            none = np.zeros(0, np.uint64)
+            keys = [part_keys(x, percent, frequent.value) if len(x) and first[c] == i else none for i, (c, x) in enumerate(zip(classes, sets, strict=True))]
+            ends = np.cumsum([0, *map(len, keys)]).astype(np.int32)
+            columns = {
+                "doc_id": batch.column("doc_id"),
+                "hash": batch.column("hash"),
+                "size": pa.array(np.diff(utf8(batch.column("text"))[1])),
+                "n_shingles": pa.array([len(x) for x in sets], pa.int64()),
+                "class": pa.array(classes, pa.int64()),
+                "parts": pa.ListArray.from_arrays(ends, np.concatenate([none, *keys]).view(np.int64)),
+            }
+            yield pa.RecordBatch.from_pydict(columns)
+
+    rows = documents.select("doc_id", F.xxhash64("text").alias("hash"), "text")
+    return rows.mapInArrow(scan, "doc_id bigint, hash bigint, size bigint, n_shingles bigint, class bigint, parts array<bigint>")
+
+
+def _tie(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Edges from each class to the least one with the same part, for rows dealt by part.
+
+    Portions are reduced to one row a part, so a very common part takes no room.
+    """
+    parts, classes = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    size = 0
+    for batch in itertools.chain(batches, [None]):
+        if batch is not None:
+            parts.append(batch.column(0).to_numpy())
+            classes.append(batch.column(1).to_numpy())
+            size += len(batch)
+        if size and (batch is None or size > PORTION):
+            part, name = np.concatenate(parts), np.concatenate(classes)
+            order = np.lexsort((name, part))
+            part, name = part[order], name[order]
+            new = np.append(True, part[1:] != part[:-1])
+            least = name[new][np.cumsum(new) - 1]
+            tied = np.unique(np.stack([name, least], axis=1)[name != least], axis=0)
+            yield pa.RecordBatch.from_arrays([pa.array(tied[:, 0]), pa.array(tied[:, 1])], ["class", "least"])
+            parts, classes, size = [part[new]], [name[new]], 0
 
 
 def similar_groups(documents: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
@@ -184,12 +245,14 @@ def similar_groups(documents: DataFrame, n: int = 5, percent: int = 80) -> DataF
     smallest struct (no_id, doc_id, hash) among them, null ids last.  Texts without
     words, and null texts, link with nothing and have an empty component.
     """
-    members = cut_lineage(_scan(documents, n))
-    blocks = cut_lineage(_blocks(documents, n, percent).withColumnRenamed("node", "class"))
+    scanned = cut_lineage(_scan(documents, n, percent))
+    members = scanned.drop("parts")
+    tied = scanned.select(F.explode("parts").alias("part"), "class").repartition("part").mapInArrow(_tie, "class bigint, least bigint")
+    blocks = cut_lineage(connected_components(tied, "class", "least").withColumnRenamed("node", "class"))
     first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "hash"))
-    chosen = members.groupBy("class").agg(first.alias("first"), F.first("chars").alias("chars")).join(blocks, "class")
-    chosen = cut_lineage(chosen.select("class", "chars", F.col("component").alias("block"), "first.doc_id", "first.hash"))
-    tiles = chosen.groupBy("block").agg(F.ceil(F.sum("chars") / TILE).cast("int").alias("tiles"))
+    chosen = members.groupBy("class").agg(first.alias("first"), F.max("size").alias("size")).join(blocks, "class")
+    chosen = cut_lineage(chosen.select("class", "size", F.col("component").alias("block"), "first.doc_id", "first.hash"))
+    tiles = chosen.groupBy("block").agg(F.ceil(F.sum("size") / TILE).cast("int").alias("tiles"))
     texts = documents.select("doc_id", F.xxhash64("text").alias("hash"), "text").join(
         chosen.join(tiles, "block").withColumnRenamed("doc_id", "_id"), "hash"
     ).where(F.col("doc_id").eqNullSafe(F.col("_id")))
