@@ -6,12 +6,12 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from tables import ATTRIBUTES, MAPPING, OVERWRITTEN, PATCHED, PROFILES, keyed, write_inputs
+from tables import ATTRIBUTES, MAPPING, OVERWRITTEN, PATCHED, PROFILES, at, keyed, write_inputs
 from widekey.jobs.inputs import load_inputs
 from widekey.plans.job import run_resumable
 from widekey.sources.store import SnapshotStore
 from widekey.spec import ATTRIBUTE_SCHEMA, TARGET_SCHEMA, MigrationSpec
-from widekey.streaming.incremental import StreamPaths, run_incremental
+from widekey.streaming.incremental import StreamPaths, read_quarantine, run_incremental
 
 
 class Crash(RuntimeError):
@@ -60,8 +60,7 @@ def test_stream_restart_equals_one_run(spark, scratch, mode, expected, files):
     cut = F.col("loaded_at") < F.lit("2015-03-02").cast("timestamp")
     # The late row (seq 2, landed on day 5) arrives after the row it must not beat.
     rows.where(cut).write.mode("append").parquet(landing)
-    # The watermark delay covers the disorder among the files of one landing.
-    run = dict(job="s", files_per_trigger=files, watermark_delay="7 days")
+    run = dict(job="s", files_per_trigger=files)
     run_incremental(spark, landing, i.mapping, store, spec, i.names, paths, **run)
     first_batches = store.ledger.done("s")
     rows.where(~cut).write.mode("append").parquet(landing)
@@ -80,5 +79,9 @@ def test_stream_restart_equals_one_run(spark, scratch, mode, expected, files):
     assert store.ledger.entries("s") == entries
     audit = spark.read.parquet(paths.audit)
     assert audit.count() == 20
-    quarantined = spark.read.parquet(paths.quarantine)
-    assert sorted(r.seq for r in quarantined.collect()) == [6, 13, 30]
+    assert sorted(r.seq for r in read_quarantine(spark, paths.quarantine).collect()) == [6, 13, 30]
+    # A row that landed long before the newest one, and a repeat of an earlier row.
+    late = [(1, 3, "very late", 40, at(-10)), (1, 3, "dict-addr", 13, at(0))]
+    spark.createDataFrame(late, ATTRIBUTE_SCHEMA).write.mode("append").parquet(landing)
+    run_incremental(spark, landing, i.mapping, store, spec, i.names, paths, **run)
+    assert sorted(r.seq for r in read_quarantine(spark, paths.quarantine).collect()) == [6, 13, 30, 40]

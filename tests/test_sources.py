@@ -29,7 +29,7 @@ def test_partitioned_read_needs_bounds():
 
 def test_crosswalk_projection_runs_in_the_database():
     sub = mapping_subquery("crosswalk")
-    assert sub.startswith("(SELECT legacy_id, CAST(new_id AS VARCHAR(64)) AS new_id, username FROM crosswalk)")
+    assert sub.startswith("(SELECT legacy_id, CAST(new_id AS TEXT) AS new_id, username FROM crosswalk)")
     src = JdbcTable("jdbc:x", "crosswalk")
     assert jdbc_read_options(src, dbtable=sub, schema=MAPPING_SCHEMA)["dbtable"] == sub
 

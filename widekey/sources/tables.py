@@ -27,7 +27,8 @@ class JdbcTable:
 
     ``options`` carries driver, user, password and the like; they are passed
     through untouched.  ``partition_column`` with ``bounds`` and
-    ``num_partitions`` splits the read into parallel ranges.
+    ``num_partitions`` splits the read into parallel ranges.  ``text_type`` is the
+    database's text type without a length limit (``CLOB`` in some).
     """
 
     url: str
@@ -36,6 +37,7 @@ class JdbcTable:
     partition_column: str | None = None
     bounds: tuple[int, int] | None = None
     num_partitions: int = 1
+    text_type: str = "TEXT"
 
 
 def _ddl(schema) -> str:
@@ -89,17 +91,21 @@ def read_attributes(spark: SparkSession, source) -> DataFrame:
     return _read(spark, source, ATTRIBUTE_SCHEMA)
 
 
-def mapping_subquery(table: str) -> str:
-    """Projection and cast of the crosswalk, for the database to evaluate."""
+def mapping_subquery(table: str, text_type: str = "TEXT") -> str:
+    """Projection and cast of the crosswalk, for the database to evaluate.
+
+    ``text_type`` names the database's text type of unlimited length, so that no
+    id is cut.
+    """
     return (
-        f"(SELECT legacy_id, CAST(new_id AS VARCHAR(64)) AS new_id, username FROM {table}) crosswalk"
+        f"(SELECT legacy_id, CAST(new_id AS {text_type}) AS new_id, username FROM {table}) crosswalk"
     )
 
 
 def read_mapping(spark: SparkSession, source) -> DataFrame:
     """The id crosswalk as legacy_id, new_id as text, username; repeats kept."""
     if isinstance(source, JdbcTable):
-        return _read(spark, source, MAPPING_SCHEMA, dbtable=mapping_subquery(source.table))
+        return _read(spark, source, MAPPING_SCHEMA, dbtable=mapping_subquery(source.table, source.text_type))
     raw = spark.read.parquet(source)
     return raw.select(
         F.col("legacy_id").cast("bigint").alias("legacy_id"),

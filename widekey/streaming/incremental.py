@@ -11,12 +11,14 @@ its own checkpoint, so a restart neither loses nor re-applies input:
               those rows as a delta, recorded in the ledger under the batch
               id; a batch id already recorded is skipped.  When the run ends
               the deltas are compacted into one full snapshot, so the target
-              is rewritten once per run, not once per micro-batch.  Ordering by (legacy_id, seq) in state,
-              not by arrival, is what keeps a late row from winning.
+              is rewritten once per run, not once per micro-batch.  Ordering
+              by (legacy_id, seq) in state, not by arrival, is what keeps a
+              late row from winning.
 * audit       routed rows joined to the static pairs, appended to a file sink.
-* quarantine  unroutable rows of paired legacy ids, de-duplicated on seq
-              (copies share loaded_at, which carries the watermark) and
-              appended to a file sink.
+* quarantine  unroutable rows of paired legacy ids, appended to a file sink
+              however late they land.  Repeated rows are equal in every
+              column, so ``read_quarantine`` removes them; the stream keeps
+              no state.
 """
 
 from __future__ import annotations
@@ -42,8 +44,8 @@ class StreamPaths:
 
 
 # Input read per micro-batch when no file count is given.  Every micro-batch
-# rewrites the target snapshot, so micro-batches are sized by bytes and kept
-# large: the number of rewrites is the input volume over this figure.
+# looks up the profiles it touches in the whole target, so micro-batches are
+# sized by bytes and kept large.
 MICRO_BATCH_BYTES = 16 << 30
 
 
@@ -120,7 +122,6 @@ def run_incremental(
     files_per_trigger: int | None = None,
     with_audit: bool = True,
     with_quarantine: bool = True,
-    watermark_delay: str = "1 day",
 ) -> str:
     """Consume every file now in ``folder`` (availableNow) and return the
     current target snapshot path.  Calling it again after more files arrive
@@ -135,10 +136,11 @@ def run_incremental(
         .trigger(availableNow=True)
         .start()
     )
-    # The pairs are static for the run; materialised once so that each
-    # micro-batch of the audit and quarantine streams reads them instead of
-    # joining the crosswalk to the profiles again.
-    pair_rows = cut_lineage(pairs(mapping, profiles).select("legacy_id", "userid", "username"))
+    if with_audit or with_quarantine:
+        # The pairs are static for the run; materialised once so that each
+        # micro-batch of the audit and quarantine streams reads them instead of
+        # joining the crosswalk to the profiles again.
+        pair_rows = cut_lineage(pairs(mapping, profiles).select("legacy_id", "userid", "username"))
     if with_audit:
         stream = attribute_stream(spark, folder, files_per_trigger)
         audit = (
@@ -163,9 +165,7 @@ def run_incremental(
             .start()
         )
     if with_quarantine:
-        queries.append(
-            quarantine_query(spark, folder, pair_rows, spec, names, paths, files_per_trigger, watermark_delay)
-        )
+        queries.append(quarantine_query(spark, folder, pair_rows, spec, names, paths, files_per_trigger))
     for q in queries:
         q.awaitTermination()
     for q in queries:
@@ -175,22 +175,20 @@ def run_incremental(
 
 
 def quarantined_stream(
-    stream: DataFrame, pair_rows: DataFrame, spec: MigrationSpec, names: dict[int, str], watermark_delay: str
+    stream: DataFrame, pair_rows: DataFrame, spec: MigrationSpec, names: dict[int, str]
 ) -> DataFrame:
     paired = pair_rows.select("legacy_id").distinct()
     return (
         unrouted(stream, spec.routing)
         .join(paired, "legacy_id", "left_semi")
-        .withWatermark("loaded_at", watermark_delay)
-        .dropDuplicates(["seq", "loaded_at"])
         .select(
             "legacy_id", "seq", "field_id", "value", "loaded_at", lookup(names, F.col("field_id")).alias("attr_name")
         )
     )
 
 
-def quarantine_query(spark, folder, pair_rows, spec, names, paths: StreamPaths, files_per_trigger=None, watermark_delay="1 day"):
-    q = quarantined_stream(attribute_stream(spark, folder, files_per_trigger), pair_rows, spec, names, watermark_delay)
+def quarantine_query(spark, folder, pair_rows, spec, names, paths: StreamPaths, files_per_trigger=None):
+    q = quarantined_stream(attribute_stream(spark, folder, files_per_trigger), pair_rows, spec, names)
     return (
         q.writeStream.format("parquet")
         .option("path", paths.quarantine)
@@ -200,6 +198,11 @@ def quarantine_query(spark, folder, pair_rows, spec, names, paths: StreamPaths,
     )
 
 
+def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
+    """The quarantined rows at ``path``, each once however often it was delivered."""
+    return spark.read.parquet(path).distinct()
+
+
 def run_quarantine(
     spark: SparkSession,
     folder: str,
@@ -209,11 +212,10 @@ def run_quarantine(
     names: dict[int, str],
     paths: StreamPaths,
     files_per_trigger: int | None = None,
-    watermark_delay: str = "1 day",
 ) -> str:
-    """Stream only the quarantine; returns the quarantine table's path."""
+    """Stream only the quarantine; returns the path for ``read_quarantine``."""
     paired = cut_lineage(pairs(mapping, profiles).select("legacy_id").distinct())
-    q = quarantine_query(spark, folder, paired, spec, names, paths, files_per_trigger, watermark_delay)
+    q = quarantine_query(spark, folder, paired, spec, names, paths, files_per_trigger)
     q.awaitTermination()
     if q.exception() is not None:
         raise RuntimeError(f"streaming query failed: {q.exception()}")
