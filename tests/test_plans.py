@@ -6,6 +6,7 @@ from __future__ import annotations
 import pytest
 
 from widekey.jobs import reports
+from widekey.operators.ordering import clustered_order
 
 
 def plan_text(df) -> str:
@@ -89,3 +90,18 @@ def test_a_key_holding_a_third_of_the_rows_is_split(spark):
     finally:
         for k, v in before.items():
             spark.conf.set(k, v)
+
+
+def test_lengths_are_filtered_and_narrowed_before_repeats_go(spark, sf):
+    text = plan_text(reports.value_length_quantiles(spark, sf))
+    assert "PushedFilters: [In(field_id" in text
+    for job in (reports.value_length_quantiles, reports.field_profile):
+        # The first shuffle carries lengths and flags instead of values.
+        aggregate = plan_text(job(spark, sf)).split("HashAggregate(keys=[")[-1].split("]")[0]
+        assert "length" in aggregate and "value#" not in aggregate
+
+
+def test_clustered_order_shuffles_once_and_writes_join_the_target_once(spark, sf):
+    profiles = spark.read.parquet(f"{sf}/work_profiles.parquet")
+    assert plan_text(clustered_order(profiles)).count("Exchange") == 1
+    assert plan_text(reports.rekeyed_writes(spark, sf)).count("work_profiles.parquet") == 1

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from tables import PROFILES
-from widekey.operators.ordering import clustered_order, write_clustered
+from widekey.operators.ordering import clustered_order
 from widekey.sources.store import Ledger, ensure_table
 from widekey.spec import TARGET_SCHEMA
 
@@ -23,7 +23,7 @@ def test_clustered_layout_and_rank(spark, scratch):
     got = {(r.userid, r.username): r.username_rank for r in ranked.collect()}
     # Code point order: 'b' > 'alice' > 'Alice'.
     assert got[("u-a", "b")] == 1 and got[("u-a", "alice")] == 2 and got[("u-a", "Alice")] == 3
-    write_clustered(ranked, f"{scratch}/clustered")
+    ranked.write.parquet(f"{scratch}/clustered")
     stored = spark.read.parquet(f"{scratch}/clustered").withColumn("file", F.input_file_name())
     for f in {r.file for r in stored.select("file").distinct().collect()}:
         part = [(r.userid, r.username) for r in spark.read.parquet(f).collect()]

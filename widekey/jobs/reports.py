@@ -207,10 +207,7 @@ def account_pivot(spark: SparkSession, folder: str) -> DataFrame:
 def rekeyed_writes(spark: SparkSession, folder: str) -> DataFrame:
     """Every write in the target's shape, with carried dates."""
     i = load_inputs(spark, folder)
-    p = i.profiles
-    pair_rows = xw.pairs(i.mapping, p).join(
-        p.select("userid", "username", "creationdate", "lastupdated"), ["userid", "username"]
-    )
+    pair_rows = xw.pairs(i.mapping, i.profiles, ("creationdate", "lastupdated"))
     return writes.rekey_and_carry(pair_rows, i.attributes, i.routing)
 
 

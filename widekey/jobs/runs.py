@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from widekey.jobs.inputs import Inputs, load_inputs
 from widekey.operators.crosswalk import pairs
-from widekey.operators.ordering import clustered_order, write_clustered
+from widekey.operators.ordering import clustered_order
 from widekey.operators.writes import write_audit
 from widekey.plans.job import run_migration, run_resumable
 from widekey.plans.migrate import UnroutableFields, migrate, migration_frame, patch_delta
@@ -146,7 +146,7 @@ def clustered_target(spark: SparkSession, folder: str) -> DataFrame:
     each row's username_rank, and return the stored table."""
     inputs = load_inputs(spark, folder)
     path = new_work_folder(spark, "clustered_target_order")
-    write_clustered(clustered_order(inputs.profiles), path)
+    clustered_order(inputs.profiles).write.parquet(path)
     return spark.read.parquet(path)
 
 

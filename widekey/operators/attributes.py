@@ -17,8 +17,8 @@ from widekey.spec import ATTRIBUTE_COLUMNS
 
 def distinct_rows(attributes: DataFrame) -> DataFrame:
     """One row per source row number: re-delivered copies share a seq and are
-    equal in every column."""
-    return attributes.dropDuplicates(["seq"])
+    equal in every column.  Filter and narrow the rows first, but keep ``seq``."""
+    return attributes.distinct()
 
 
 def filter_user_attributes(attributes: DataFrame, legacy_id: int) -> DataFrame:
@@ -109,7 +109,7 @@ def pivot_dictionary_fields(attributes: DataFrame, names: dict[int, str], column
 
 def current_attribute_values(attributes: DataFrame) -> DataFrame:
     """Latest value of each (legacy_id, field_id), with version counts."""
-    rows = distinct_rows(attributes).where(F.col("field_id").isNotNull())
+    rows = distinct_rows(attributes.where(F.col("field_id").isNotNull()))
     agg = rows.groupBy("legacy_id", "field_id").agg(
         F.max_by(F.struct("value", "seq", "loaded_at"), "seq").alias("last"),
         F.count(F.lit(1)).alias("versions"),
@@ -128,7 +128,8 @@ def top_field_values(attributes: DataFrame, k: int = 5, spread: int = 64) -> Dat
     buckets of each field, then the top ``k`` of those candidates.  The order
     (count desc, value asc) is total, so the result is exact.
     """
-    rows = distinct_rows(attributes).where(F.col("field_id").isNotNull() & F.col("value").isNotNull())
+    known = attributes.where(F.col("field_id").isNotNull() & F.col("value").isNotNull())
+    rows = distinct_rows(known.select("field_id", "value", "seq"))
     counts = rows.groupBy("field_id", "value").agg(F.count(F.lit(1)).alias("row_count"))
     order = [F.col("row_count").desc(), F.col("value").asc()]
     bucket = F.pmod(F.xxhash64("value"), F.lit(spread))
@@ -152,15 +153,15 @@ def field_usage_stats(attributes: DataFrame, catalog: list[tuple[int, str, str |
     field id (null ids form one row), with the field's name and routing."""
     names = {fid: name for fid, name, _ in catalog}
     targets = {fid: col for fid, _, col in catalog if col is not None}
-    rows = distinct_rows(attributes)
     v = F.col("value")
-    agg = rows.groupBy("field_id").agg(
+    measures = [v.isNull().alias("absent"), F.length(v).alias("length"), is_padded(v).alias("padded")]
+    agg = distinct_rows(attributes.select("field_id", "legacy_id", "seq", *measures)).groupBy("field_id").agg(
         F.count(F.lit(1)).alias("row_count"),
         F.count_distinct("legacy_id").alias("legacy_ids"),
-        F.count_if(v.isNull()).alias("null_values"),
-        F.count_if(v == "").alias("empty_values"),
-        F.count_if(is_padded(v)).alias("padded_values"),
-        F.max(F.length(v)).cast("int").alias("max_length"),
+        F.count_if("absent").alias("null_values"),
+        F.count_if(F.col("length") == 0).alias("empty_values"),
+        F.count_if("padded").alias("padded_values"),
+        F.max("length").cast("int").alias("max_length"),
     )
     return agg.select(
         "field_id",
@@ -193,10 +194,11 @@ def approx_value_length_quantiles(
     attributes: DataFrame, routing: dict[int, str], quantiles=(0.5, 0.9, 0.99), accuracy: int = 10_000
 ) -> DataFrame:
     """Approximate p50 / p90 / p99 value length (code points) per target column."""
-    rows = routed(distinct_rows(attributes), routing).where(F.col("value").isNotNull())
+    lengths = routed(attributes, routing).where(F.col("value").isNotNull())
+    rows = distinct_rows(lengths.select("target_col", "seq", F.length("value").alias("length")))
     agg = rows.groupBy("target_col").agg(
         F.count(F.lit(1)).alias("n_values"),
-        F.percentile_approx(F.length("value"), list(quantiles), accuracy).alias("q"),
+        F.percentile_approx("length", list(quantiles), accuracy).alias("q"),
     )
     return agg.select(
         "target_col",
@@ -215,7 +217,8 @@ def out_of_order_arrivals(attributes: DataFrame, chunk: int = 1 << 20) -> DataFr
     the minimum over later ranges from a window over per-range minima, which
     are ``chunk`` times fewer rows.
     """
-    rows = distinct_rows(attributes).withColumn("chunk", F.floor(F.col("seq") / F.lit(chunk)))
+    narrow = attributes.select("legacy_id", "field_id", "seq", "loaded_at")
+    rows = distinct_rows(narrow).withColumn("chunk", F.floor(F.col("seq") / F.lit(chunk)))
     within = Window.partitionBy("legacy_id", "chunk").orderBy(F.col("seq").desc()).rowsBetween(
         Window.unboundedPreceding, -1
     )
@@ -241,7 +244,7 @@ def orphan_attributes(attributes: DataFrame, mapping: DataFrame, routing: dict[i
     """
     ids = sorted(routing)
     per_account = (
-        distinct_rows(attributes)
+        distinct_rows(attributes.select("legacy_id", "field_id", "seq", "loaded_at"))
         .groupBy("legacy_id")
         .agg(
             F.count(F.lit(1)).alias("row_count"),
@@ -264,7 +267,8 @@ def loose_value_variants(attributes: DataFrame) -> DataFrame:
     Three aggregations, each keyed more coarsely than the last, so a hot
     field is reduced map-side at every step.
     """
-    rows = distinct_rows(attributes).where(F.col("field_id").isNotNull() & F.col("value").isNotNull())
+    known = attributes.where(F.col("field_id").isNotNull() & F.col("value").isNotNull())
+    rows = distinct_rows(known.select("field_id", "value", "seq"))
     spellings = rows.groupBy("field_id", loose_text(F.col("value")).alias("loose"), "value").agg(
         F.count(F.lit(1)).alias("n")
     )

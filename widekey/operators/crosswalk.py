@@ -15,11 +15,12 @@ from widekey.operators.components import connected_components
 from widekey.plans.lineage import cut_lineage
 
 
-def pairs(mapping: DataFrame, profiles: DataFrame) -> DataFrame:
-    """legacy_id, new_id, userid, username for every pair (inner equi-join)."""
+def pairs(mapping: DataFrame, profiles: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """legacy_id, new_id, userid, username and the profile columns ``extra`` for
+    every pair (inner equi-join)."""
     m = mapping.where(F.col("new_id").isNotNull()).select("legacy_id", "new_id")
-    p = profiles.select("userid", "username")
-    return m.join(p, m.new_id == p.userid, "inner").select("legacy_id", "new_id", "userid", "username")
+    p = profiles.select("userid", "username", *extra)
+    return m.join(p, m.new_id == p.userid, "inner").select("legacy_id", "new_id", "userid", "username", *extra)
 
 
 def links(mapping: DataFrame) -> DataFrame:

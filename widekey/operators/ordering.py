@@ -56,24 +56,8 @@ def running_index(pair_rows: DataFrame, start: int = 0) -> DataFrame:
 def clustered_order(profiles: DataFrame) -> DataFrame:
     """Profiles grouped by userid with usernames descending, plus username_rank.
 
-    The rank is the row's global position minus the first position of its
-    userid, so a userid with very many usernames is still spread over tasks.
+    One range shuffle on userid gives both the rank and the stored order: written
+    as they are, the files hold ranges of userids, sorted inside.
     """
-    order = [F.col("userid").asc(), F.col("username").desc()]
-    numbered = global_row_number(profiles, order, "_pos")
-    first = numbered.groupBy("userid").agg(F.min("_pos").alias("_first"))
-    ranked = numbered.join(first, "userid").withColumn(
-        "username_rank", (F.col("_pos") - F.col("_first") + 1).cast("int")
-    )
-    return ranked.drop("_pos", "_first")
-
-
-def write_clustered(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Store rows range-partitioned by userid and sorted by username desc
-    inside each file, the layout a clustered key gives."""
-    (
-        df.repartitionByRange("userid")
-        .sortWithinPartitions(F.col("userid").asc(), F.col("username").desc())
-        .write.mode(mode)
-        .parquet(path)
-    )
+    within = Window.partitionBy("userid").orderBy(F.col("username").desc())
+    return profiles.repartitionByRange("userid").withColumn("username_rank", F.row_number().over(within))
