@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tables import ATTRIBUTES, MAPPING, OVERWRITTEN, PATCHED, PROFILES, at, keyed, write_inputs
 from widekey.jobs.inputs import load_inputs
+from widekey.jobs.runs import resumable_patch_migration
 from widekey.plans.job import run_resumable
 from widekey.sources.store import SnapshotStore
 from widekey.spec import ATTRIBUTE_SCHEMA, TARGET_SCHEMA, MigrationSpec
@@ -47,6 +48,22 @@ def test_resumed_batches_equal_one_run(spark, scratch, mode, expected):
     assert again == path and store.ledger.done("job") == batches
 
 
+def test_a_repeated_call_resumes_from_the_stored_ledger(spark, scratch):
+    folder = write_inputs(spark, f"{scratch}/in", MAPPING, ATTRIBUTES, PROFILES)
+    i = load_inputs(spark, folder)
+    spec = MigrationSpec(routing=i.routing, mode="patch", on_unrouted="quarantine")
+    store = SnapshotStore(spark, f"{scratch}/store", i.paths.profiles)
+    run_resumable(spark, store, "resumable_migration", i.mapping, i.attributes, spec, i.names, n_batches=3, stop_after=1)
+    # Each call below opens the store anew and reads its ledger from disk.
+    first = resumable_patch_migration(spark, folder, f"{scratch}/store", n_batches=3)
+    assert keyed(first) == PATCHED
+    entries = SnapshotStore(spark, f"{scratch}/store", i.paths.profiles).ledger.entries("resumable_migration")
+    again = resumable_patch_migration(spark, folder, f"{scratch}/store", n_batches=3)
+    assert again.inputFiles() == first.inputFiles()
+    assert SnapshotStore(spark, f"{scratch}/store", i.paths.profiles).ledger.entries("resumable_migration") == entries
+    assert entries[0].batch == 0 and len({e.batch for e in entries}) >= 2
+
+
 @pytest.mark.parametrize("files", [None, 1])
 @pytest.mark.parametrize("mode,expected", [("patch", PATCHED), ("overwrite", OVERWRITTEN)])
 def test_stream_restart_equals_one_run(spark, scratch, mode, expected, files):

@@ -90,26 +90,34 @@ def dictionary_patch_migration(spark: SparkSession, folder: str) -> DataFrame:
     return migrate(inputs.profiles, inputs.mapping, inputs.attributes, spec)
 
 
-def _resumable(spark: SparkSession, folder: str, mode: str, job: str) -> DataFrame:
+def _resumable(
+    spark: SparkSession, folder: str, mode: str, job: str, location: str | None, n_batches: int
+) -> DataFrame:
     inputs = load_inputs(spark, folder)
     on_unrouted = "quarantine" if mode == "patch" else "skip"
     spec = MigrationSpec(routing=inputs.routing, mode=mode, on_unrouted=on_unrouted)
-    store = _store(spark, inputs, job)
-    path = run_resumable(
-        spark, store, job, inputs.mapping, inputs.attributes, spec, inputs.names, n_batches=RESUMABLE_BATCHES
-    )
+    store = SnapshotStore(spark, location or new_work_folder(spark, job), inputs.paths.profiles)
+    path = run_resumable(spark, store, job, inputs.mapping, inputs.attributes, spec, inputs.names, n_batches=n_batches)
     return _snapshot(spark, path)
 
 
-def resumable_patch_migration(spark: SparkSession, folder: str) -> DataFrame:
-    """The patch migration in ascending legacy-id range batches with a ledger,
-    so a stopped run resumes after its last recorded batch."""
-    return _resumable(spark, folder, "patch", "resumable_migration")
+def resumable_patch_migration(
+    spark: SparkSession, folder: str, location: str | None = None, n_batches: int = RESUMABLE_BATCHES
+) -> DataFrame:
+    """The patch migration in ascending legacy-id range batches with a ledger.
+
+    Called again with the same store ``location``, a stopped run resumes after its
+    last recorded batch and a finished one does nothing.  Without a location each
+    call is a run of its own.
+    """
+    return _resumable(spark, folder, "patch", "resumable_migration", location, n_batches)
 
 
-def resumable_overwrite_migration(spark: SparkSession, folder: str) -> DataFrame:
-    """The overwrite migration in resumable legacy-id range batches."""
-    return _resumable(spark, folder, "overwrite", "resumable_overwrite")
+def resumable_overwrite_migration(
+    spark: SparkSession, folder: str, location: str | None = None, n_batches: int = RESUMABLE_BATCHES
+) -> DataFrame:
+    """The overwrite migration in legacy-id range batches, resumed as the patch one."""
+    return _resumable(spark, folder, "overwrite", "resumable_overwrite", location, n_batches)
 
 
 def upsert_crosswalk_accounts(spark: SparkSession, folder: str) -> DataFrame:
