@@ -54,12 +54,12 @@ def class_id(own: np.ndarray) -> int:
 
 
 def _parts(own: np.ndarray, level: int, parts: int) -> tuple[np.ndarray, np.ndarray]:
-    """Names of a set's parts, and which have at least two shingles."""
+    """Names and sizes of a set's parts."""
     place = (mix(own + np.uint64(level)) % np.uint64(parts)).astype(np.int64)
     sums = np.zeros(parts, np.uint64)
     np.add.at(sums, place, mix(own))
     names = mix(sums + np.arange(parts, dtype=np.uint64) + np.uint64((level + 1) << 40))
-    return names, np.bincount(place, minlength=parts) > 1
+    return names, np.bincount(place, minlength=parts)
 
 
 def part_keys(own: np.ndarray, percent: int, frequent: np.ndarray) -> np.ndarray:
@@ -69,11 +69,14 @@ def part_keys(own: np.ndarray, percent: int, frequent: np.ndarray) -> np.ndarray
     decides the number of parts, so a set near the top of its level is also cut as
     the level above requires.
 
-    Parts are made without ``frequent`` shingles (sorted), which only takes
-    differences away, and parts of less than two shingles are passed over, so that
-    common lines do not tie unlike sets together.  A pair may then have no part left
-    that its differences do not touch; but in that case each of the two sees that it
-    has too many weak parts, and both give the names of their next kind of parts too.
+    There are more parts than needed, so linked sets have at least ``equal`` parts in
+    common.  The largest of these is no smaller than the ``equal``-th smallest part of
+    either set.  So all parts below that size are passed over: small and empty parts
+    tie unlike sets together.
+
+    Parts are first made without ``frequent`` shingles (sorted), which only takes
+    differences away, and need two shingles.  If the common ones may all be smaller,
+    then both sets see that, and both give parts of all their shingles too.
     """
     t = percent / 100
     growth = 1 / t**2 if t < 1 else 2.0
@@ -87,14 +90,13 @@ def part_keys(own: np.ndarray, percent: int, frequent: np.ndarray) -> np.ndarray
             break
         # At most 2 * larger * (1 - t) / (1 + t) shingles differ.
         differ = int(2 * growth ** (level + 1) * (1 - t) / (1 + t) + 1e-9)
-        parts = differ + 1 + (1 + differ // 6 if differ else 0)
-        names, strong = _parts(rare, level, parts)
-        keys.append(names[strong])
-        if parts - strong.sum() >= parts - differ:
-            names, strong = _parts(own, level, parts)
-            keys.append(mix(names[strong]))
-            if parts - strong.sum() >= parts - differ:
-                keys.append(mix(names[~strong]))
+        equal = 1 + (1 + differ // 6 if differ else 0)
+        names, sizes = _parts(rare, level, differ + equal)
+        least = np.partition(sizes, equal - 1)[equal - 1]
+        keys.append(names[sizes >= max(least, 2)])
+        if least < 2:
+            names, sizes = _parts(own, level, differ + equal)
+            keys.append(mix(names[sizes >= np.partition(sizes, equal - 1)[equal - 1]]))
     return np.concatenate(keys)
 
 
