@@ -160,6 +160,34 @@ def test_later_copies_of_line_runs_go(spark):
     ]
 
 
+def test_repeated_line_runs_of_every_length_go(spark):
+    rng = random.Random(9)
+    lines = [" ".join(rng.choices("abcdefgh", k=k)) for k in (1, 1, 2, 3, 4, 4, 5, 9, 11)]
+    three = ["one two three four", "five six seven eight", "nine ten eleven twelve"]
+    texts = [[*three, "first"], ["second", *three]]
+    for _ in range(60):
+        own = rng.choices(lines, k=rng.randint(1, 14))
+        if rng.random() < 0.5:
+            other = rng.choice(texts)
+            own[1:1] = other[rng.randrange(len(other)) :]
+        texts.append([*own, f"only {len(texts)}"])
+    seen, expected = set(), []
+    for text in texts:
+        gone = set()
+        for start in range(len(text)):
+            for stop in range(start + 1, len(text) + 1):
+                run = tuple(text[start:stop])
+                if len(" ".join(run).split()) >= line_dedup.LEAST_WORDS:
+                    if run in seen:
+                        gone.update(range(start, stop))
+                    seen.add(run)
+        expected.append("\n".join(line for i, line in enumerate(text) if i not in gone))
+    assert expected[1] == "second"
+    rows = [(i, "\n".join(text)) for i, text in enumerate(texts)]
+    found = line_dedup.remove_repeated_lines(spark.createDataFrame(rows, "doc_id bigint, text string"))
+    assert [r.text for r in found.orderBy("doc_id").collect()] == expected
+
+
 def test_leaks_are_found_at_their_place_also_in_several_passes(spark, documents):
     item = "What IS the answer, to question-number 4 of this (made up) test?"
     items = spark.createDataFrame([("q1", item), ("q2", "Tiny one"), ("q3", None), ("q4", "...")], "item_id string, text string")

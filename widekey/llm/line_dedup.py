@@ -7,8 +7,10 @@ A rank is the first place with the same next lines.  So places of equal rank for
 one longest-common-prefix interval, and every place after the first holds a copy.
 Places whose lines are unique leave at once, and only repeated runs go on.
 
-Doubling ends when a run is sure to hold the least number of words.  Longer runs
-are unions of overlapping shorter ones, so they are found without going deeper.
+Runs of lengths between d and 2d are two overlapping runs of d lines.  Of all runs with
+the least number of words, only those count that have fewer without their first or
+without their last line.  Longer repeated runs are unions of these: one starts with the
+run's first line, and one ends with each line that this one does not reach.
 """
 
 from __future__ import annotations
@@ -27,30 +29,43 @@ LEAST_WORDS = 10
 LINES = 1 << 28
 
 
-def _ranked(places: DataFrame, *key: str) -> DataFrame:
-    """``place``, ``rank`` and ``words`` of the places that share ``key`` with another."""
-    shared = places.groupBy(*key).agg(F.min("place").alias("rank"), F.max("place").alias("_last")).where("rank < _last")
-    return cut_lineage(places.join(shared, list(key)).select("place", "rank", "words"))
+def _ranked(runs: DataFrame, *key: str) -> DataFrame:
+    """``place``, ``rank``, ``lines`` and ``words`` of the runs that share ``key`` with another."""
+    shared = runs.groupBy(*key).agg(F.min("place").alias("rank"), F.max("place").alias("_last")).where("rank < _last")
+    return cut_lineage(runs.join(shared, list(key)).select("place", "rank", "lines", "words"))
 
 
 def repeated_runs(places: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
-    """``place`` and ``depth`` of every run that is a later copy.
+    """``place`` and number of ``lines`` of runs that are later copies.
 
     ``places`` has one row for each line: ``place``, its ``words`` (at least 1)
-    and the hashes ``a`` and ``b`` of the line.  Runs have 1, 2, 4, ... lines.
+    and the hashes ``a`` and ``b`` of the line.  Together the runs cover all lines
+    of every later copy with ``least_words`` or more.
     """
+    total = F.aggregate("words", F.lit(0), lambda x, y: x + y)
+    shortened = total - F.greatest(F.get("words", F.lit(0)), F.element_at("words", -1))
     depth = 1
-    ranks = _ranked(places, "a", "b")
+    ranks = _ranked(places.select("place", "a", "b", F.lit(1).alias("lines"), F.array("words").alias("words")), "a", "b")
     found = None
     while True:
-        copies = ranks.where((F.col("rank") < F.col("place")) & (F.col("words") >= least_words))
-        copies = copies.select("place", F.lit(depth).alias("depth"))
+        copies = ranks.where((F.col("rank") < F.col("place")) & (total >= least_words)).select("place", "lines")
         found = copies if found is None else found.union(copies)
+        # A run of more than least_words lines has enough words without its first.
         if depth >= least_words or ranks.isEmpty():
             return found
-        ahead = ranks.select((F.col("place") - depth).alias("place"), F.col("rank").alias("b"), F.col("words").alias("more"))
-        pairs = ranks.join(ahead, "place").select("place", F.col("rank").alias("a"), "b", (F.col("words") + F.col("more")).alias("words"))
-        ranks = _ranked(pairs, "a", "b")
+        ranks = ranks.where(F.col("lines") == depth)
+        steps = F.explode(F.sequence(F.lit(1), F.lit(min(depth, least_words - depth)))).alias("step")
+        ahead = ranks.select("place", F.col("rank").alias("b"), F.col("words").alias("more"), steps)
+        pairs = ranks.join(ahead.withColumn("place", F.col("place") - F.col("step")), "place").select(
+            "place",
+            F.col("rank").alias("a"),
+            "b",
+            (F.col("step") + depth).alias("lines"),
+            F.concat(F.slice("words", F.lit(1), F.col("step")), "more").alias("words"),
+        )
+        # Only runs of twice the depth are needed again if they have too few words.
+        pairs = pairs.where((shortened < least_words) & ((F.col("lines") == 2 * depth) | (total >= least_words)))
+        ranks = _ranked(pairs, "lines", "a", "b")
         depth *= 2
 
 
@@ -103,7 +118,7 @@ def remove_repeated_lines(documents: DataFrame, least_words: int = LEAST_WORDS)
     rows = cut_lineage(rows)
     found = repeated_runs(rows.drop("line"), least_words)
     gone = found.select(
-        F.explode(F.sequence("place", F.col("place") + F.col("depth") - 1)).alias("place")
+        F.explode(F.sequence("place", F.col("place") + F.col("lines") - 1)).alias("place")
     ).distinct()
     removed = (
         rows.select("place", "line")
