@@ -291,6 +291,15 @@ def test_base_scores_match_plain_counting_and_the_model_prefers_its_language(doc
     assert (found["score"] < 0).all()
 
 
+def test_the_model_learns_from_every_text(documents, rows, monkeypatch):
+    monkeypatch.setattr(language_model, "LEAST", 0)
+    tokenizer = language_model.default_tokenizer()
+    ids, _ = language_model.subwords([text for _, text, *_ in rows], tokenizer)
+    model = language_model.fit_attention(documents, tokenizer)
+    assert model.explained.sum() == pytest.approx(len(ids), rel=1e-4)
+    assert len(model.topics) == len(np.unique(ids)) + 1
+
+
 def test_empty_tables_give_empty_results(none):
     assert repeated_text.remove_repeated_text(none).isEmpty()
     assert set_join.similar_groups(none).isEmpty()

@@ -7,6 +7,10 @@ then a short sum instead of a softmax over the vocabulary.
 
 Windows overlap.  Each predicts its last ``STEP`` subwords and sees ``BEFORE`` more
 in front of them, so every subword is scored once and never without context.
+
+Fitting goes in rounds.  In each, tasks ``learn`` from their own texts, all starting
+with the same model.  What they return adds up and has the same size for any number of
+texts; ``update`` makes the next model of the total.
 """
 
 from __future__ import annotations
@@ -16,9 +20,8 @@ import numpy as np
 STEP, BEFORE = 24, 8
 WIDTH, TOPICS = 16, 32
 
-#: Subwords with weights of their own, most frequent first.  All others share one
-#: place, and its probability evenly.
-KNOWN = 4095
+#: Weight of the topics' first random guess, as a share of all training texts.
+FIRST = 0.01
 
 #: query i may look at inputs 0 to BEFORE + i
 _MASK = np.where(np.arange(STEP + BEFORE)[None, :] <= BEFORE + np.arange(STEP)[:, None], 0, -1e9).astype(np.float32)
@@ -41,18 +44,29 @@ def windows(ids: np.ndarray, offsets: np.ndarray, end: int) -> tuple[np.ndarray,
     return np.where(inside, ids[np.clip(at, 0, len(ids) - 1)], end), targets, text
 
 
+def _sum_rows(at: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different values of ``at``, and the sum of the rows of each."""
+    order = np.argsort(at, kind="stable")
+    at = at[order]
+    first = np.flatnonzero(np.diff(at, prepend=-1))
+    return at[first], np.add.reduceat(rows[order], first, axis=0)
+
+
 class AttentionModel:
-    """Fitted on texts whose subword ids lie end to end; ``end`` is the id that ends every text."""
+    """For texts that ``end`` closes; ``counts`` says how often the training texts have each subword.
+
+    Subwords that they never have share one place, and its probability evenly.
+    """
 
-    def __init__(self, ids: np.ndarray, offsets: np.ndarray, vocabulary: int, end: int, seed: int = 0, **options):
+    def __init__(self, counts: np.ndarray, end: int, seed: int = 0):
         rng = np.random.default_rng(seed)
-        known = np.bincount(ids, minlength=vocabulary).argsort(kind="stable")[::-1][:KNOWN]
-        self.place = np.full(vocabulary, len(known))
+        known = np.flatnonzero(counts)
+        self.place = np.full(len(counts), len(known))
         self.place[known] = np.arange(len(known))
-        self.rest = max(1, vocabulary - len(known))
-        new = lambda *shape, scale=0.1: rng.normal(0, scale, shape).astype(np.float32)
+        self.rest = max(1, len(counts) - len(known))
         self.end = int(self.place[end])
         size = len(known) + 1
+        new = lambda *shape, scale=0.1: rng.normal(0, scale, shape).astype(np.float32)
         self.weights = {
             "embedding": new(size, WIDTH, scale=0.3),
             "place": new(STEP + BEFORE, WIDTH),
@@ -63,8 +77,18 @@ class AttentionModel:
             "last": new(WIDTH, TOPICS, scale=0.3),
             "bias": new(TOPICS),
         }
-        self.topics = np.full((size, TOPICS), 1 / size, np.float32)
-        self._fit(self.place[ids], offsets, **options)
+        self.general = (np.append(counts[known], 0) + 0.5)[:, None]
+        #: How often each topic explains each subword: at first by chance, with little weight.
+        self.explained = self.general * rng.gamma(1.0, 1.0, (size, TOPICS)) * FIRST / TOPICS
+        self.general = (self.general / self.general.sum()).astype(np.float32)
+        self.learned = None
+        self._prepare()
+
+    def _shares(self, counts: np.ndarray) -> np.ndarray:
+        return (counts + 20 * self.general) / (counts.sum(axis=0) + 20)
+
+    def _prepare(self) -> None:
+        self.topics = self._shares(self.explained).astype(np.float32)
         w = self.weights
         last = w["embedding"], w["place"][BEFORE:]
         #: What a subword and what its place in the window add to each projection.
@@ -109,30 +133,35 @@ class AttentionModel:
             total += np.bincount(text[i : i + batch], np.where(aim < 0, 0, np.log10(p)).sum(axis=1), len(total))
         return total
 
-    def _fit(self, ids: np.ndarray, offsets: np.ndarray, steps: int = 900, batch: int = 96, seed: int = 1) -> None:
-        """Train on texts by gradient steps for the attention, and by expectation
-        and maximisation with fading counts for the topics."""
-        inputs, targets, _ = windows(ids, offsets, self.end)
-        if not len(inputs):
-            return
-        rng = np.random.default_rng(seed)
-        general = np.bincount(ids, minlength=len(self.topics)) + 0.02
-        general = (general / general.sum()).astype(np.float32)[:, None]
-        counts = general * rng.gamma(1.0, 1.0, self.topics.shape) * 2000
-        mean = {name: np.zeros_like(v) for name, v in self.weights.items()}
-        square = {name: np.zeros_like(v) for name, v in self.weights.items()}
+    def learn(self, ids: np.ndarray, offsets: np.ndarray, rate: float, batch: int = 96, seed: int = 1) -> None:
+        """Go through all windows of some texts once, with gradient steps for the attention,
+        and expectation and maximisation with fading counts for the topics.
+
+        Adds to ``learned``: how often each topic explains each subword.
+        """
+        inputs, targets, _ = windows(self.place[ids], offsets, self.end)
+        order = np.random.default_rng(seed).permutation(len(inputs))
         w = self.weights
-        for step in range(1, steps + 1):
-            self.topics = ((counts + 20 * general) / (counts.sum(axis=0) + 20)).astype(np.float32)
-            pick = rng.integers(0, len(inputs), batch)
+        if self.learned is None:
+            self.learned = np.zeros(self.topics.shape)
+            self.recent = self.topics * np.float32(2000)
+            self.mean = {name: np.zeros_like(v) for name, v in w.items()}
+            self.square = {name: np.zeros_like(v) for name, v in w.items()}
+            self.steps = 0
+        flat = lambda a: a.reshape(-1, a.shape[-1])
+        for i in range(0, len(inputs), batch):
+            pick = order[i : i + batch]
             read, aim = inputs[pick], targets[pick]
-            real = (aim >= 0)[:, :, None]
+            real = aim >= 0
             x, q, k, v, look, seen, share = self._forward(read)
             blame = share * self.topics[aim]
-            blame = blame / blame.sum(axis=2, keepdims=True) * real
-            counts *= 0.985
-            np.add.at(counts, aim[aim >= 0], blame[aim >= 0])
-            d_share = (share * real - blame) / np.float32(max(1, real.sum()))
+            blame *= (real / blame.sum(axis=2))[:, :, None].astype(np.float32)
+            at, rows = _sum_rows(aim[real], blame[real])
+            self.learned[at] += rows
+            self.recent *= np.float32(0.985)
+            self.recent[at] += rows
+            self.topics = self._shares(self.recent)
+            d_share = (share * real[:, :, None] - blame) / np.float32(real.sum())
             last = x[:, BEFORE:]
             d_seen = d_share @ w["out"].T
             d_look = d_seen @ v.transpose(0, 2, 1)
@@ -140,7 +169,6 @@ class AttentionModel:
             d_q, d_k, d_v = d_look @ k, d_look.transpose(0, 2, 1) @ q, look.transpose(0, 2, 1) @ d_seen
             d_x = d_k @ w["key"].T + d_v @ w["value"].T
             d_x[:, BEFORE:] += d_q @ w["query"].T + d_share @ w["last"].T
-            flat = lambda a: a.reshape(-1, a.shape[-1])
             slope = {
                 "embedding": np.zeros_like(w["embedding"]),
                 "place": d_x.sum(axis=0),
@@ -151,9 +179,25 @@ class AttentionModel:
                 "last": flat(last).T @ flat(d_share),
                 "bias": flat(d_share).sum(axis=0),
             }
-            np.add.at(slope["embedding"], read, d_x)
-            rate = 0.02 * min(1, 2 - 2 * step / (steps + 1))
+            at, rows = _sum_rows(read.ravel(), flat(d_x))
+            slope["embedding"][at] = rows
+            self.steps += 1
             for name, s in slope.items():
-                mean[name] += 0.1 * (s - mean[name])
-                square[name] += 0.01 * (s * s - square[name])
-                w[name] -= rate * (mean[name] / (1 - 0.9**step)) / (np.sqrt(square[name] / (1 - 0.99**step)) + 1e-8)
+                self.mean[name] += 0.1 * (s - self.mean[name])
+                self.square[name] += 0.01 * (s * s - self.square[name])
+                mean, square = self.mean[name] / (1 - 0.9**self.steps), self.square[name] / (1 - 0.99**self.steps)
+                w[name] -= rate * mean / (np.sqrt(square) + 1e-8)
+
+    def sums(self) -> np.ndarray:
+        """What was learned, end to end: the topics' counts, and the weights times the number of subwords."""
+        n = self.learned.sum()
+        return np.concatenate([self.learned.ravel(), *(w.ravel() * n for w in self.weights.values()), [n]])
+
+    def update(self, sums: np.ndarray, keep: float) -> None:
+        """Take over the total of ``sums``; earlier counts of the topics stay with weight ``keep``."""
+        at = self.explained.size
+        self.explained = keep * self.explained + sums[:at].reshape(self.explained.shape)
+        for name, w in self.weights.items():
+            self.weights[name] = (sums[at : at + w.size] / sums[-1]).reshape(w.shape).astype(np.float32)
+            at += w.size
+        self._prepare()

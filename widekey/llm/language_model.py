@@ -9,6 +9,9 @@ Only words with at least one in ``FREQUENT`` of all tokens, of which there can b
 more than ``FREQUENT``, go to every task.  They make up most of a text and are scored
 where it is read; the other words are joined with their counts.
 
+The attention model learns from every training text.  Tasks learn from their own texts
+side by side, and after each round only sums of fixed size are combined.
+
 White space separates words and does not count otherwise; ASCII capitals are
 lowered; every text ends with an end mark.
 """
@@ -17,6 +20,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from copy import deepcopy
 from functools import cache
 
 import numpy as np
@@ -31,8 +35,12 @@ from widekey.plans.lineage import cut_lineage
 
 FREQUENT = 1_000_000
 
-#: Training documents on whose subwords the attention weights are fitted, about.
-SAMPLE = 2000
+#: Rounds in which the attention model is fitted.  Each takes GROWTH times as many texts
+#: as the one before, and at least LEAST subwords if there are so many.
+ROUNDS, GROWTH, LEAST = 10, 1.6, 1_500_000
+
+#: Subwords that a task learns from, at least, if a round has so many.
+PORTION = 1_000_000
 
 #: The end mark's place among the word hashes.
 END = 0
@@ -88,14 +96,72 @@ def _count_words(documents: DataFrame) -> DataFrame:
     return counts.groupBy("word").agg(F.sum("count").alias("count"))
 
 
-def fit_attention(documents: DataFrame, tokenizer: str, sample: int = SAMPLE) -> AttentionModel:
-    """Fit the model on about ``sample`` whole documents, chosen by hash of their id."""
-    share = sample / max(sample, documents.count())
-    chosen = documents.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)) < int(share * (1 << 40)))
-    texts = [row.text for row in chosen.select("text").orderBy("doc_id", "text").toLocalIterator()]
+def _subword_table(documents: DataFrame, tokenizer: str) -> DataFrame:
+    """``ids`` of the subwords of each text, and ``turn``, which spreads texts evenly from 0 to 1."""
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kind = np.min_scalar_type(_tokenizer(tokenizer).vocab_size())
+        for batch in pieces(batches, limit=2 << 20):
+            ids, offsets = subwords(batch.column("text").to_pylist(), tokenizer)
+            data = pa.py_buffer(ids.astype(kind).tobytes())
+            ends = pa.py_buffer((offsets * kind.itemsize).astype(np.int32).tobytes())
+            texts = pa.Array.from_buffers(pa.binary(), len(batch), [None, ends, data])
+            yield pa.RecordBatch.from_arrays([batch.column("turn"), texts], ["turn", "ids"])
+
+    turn = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 40)) / F.lit(float(1 << 40))
+    return documents.select(turn.alias("turn"), "text").mapInArrow(split, "turn double, ids binary")
+
+
+def _total(rows: DataFrame) -> np.ndarray | float:
+    """The sum of the arrays in the only column, combined in steps; 0 without rows."""
+    return rows.rdd.map(lambda row: np.frombuffer(row[0])).treeAggregate(0.0, np.add, np.add)
+
+
+def fit_attention(documents: DataFrame, tokenizer: str) -> AttentionModel:
+    """Fit the model on all texts, each of which is used in at least one round."""
+    context = documents.sparkSession.sparkContext
     model = _tokenizer(tokenizer)
-    ids, offsets = subwords(texts, tokenizer) if texts else (np.array([model.eos_id()]), np.array([0, 1]))
-    return AttentionModel(ids, offsets, model.vocab_size(), model.eos_id())
+    size, end = model.vocab_size(), model.eos_id()
+    kind = np.min_scalar_type(size)
+    table = cut_lineage(_subword_table(documents, tokenizer))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(size)
+        for batch in batches:
+            for ids in batch.column("ids"):
+                total += np.bincount(np.frombuffer(ids.as_buffer(), kind), minlength=size)
+        yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()])], ["counts"])
+
+    counts = np.zeros(size) + _total(table.select("ids").mapInArrow(count, "counts binary"))
+    counts[end] = max(1, counts[end])
+    attention = AttentionModel(counts, end)
+    shares = GROWTH ** np.arange(ROUNDS)
+    shares = np.minimum(1, np.maximum(shares / shares.sum(), LEAST / counts.sum()))
+    begin = covered = 0.0
+    for number, share in enumerate(shares.tolist()):
+        shared = context.broadcast(attention)
+        rate = 0.02 * min(1, 2 - 2 * number / ROUNDS)
+
+        def learn(batches: Iterator[pa.RecordBatch], shared=shared, rate=rate) -> Iterator[pa.RecordBatch]:
+            # Other tasks of this process start from the same object.
+            own = deepcopy(shared.value)
+            for batch in pieces(batches, "ids", limit=2 << 20):
+                texts = [np.frombuffer(ids.as_buffer(), kind) for ids in batch.column("ids")]
+                own.learn(np.concatenate(texts), np.cumsum([0, *map(len, texts)]), rate)
+            if own.learned is not None:
+                yield pa.RecordBatch.from_arrays([pa.array([own.sums().tobytes()])], ["sums"])
+
+        # The last round ends where the first began, or further on; rounding must leave no gap.
+        width = share if number < ROUNDS - 1 else min(1.0, share + 1e-9)
+        chosen = table.where((F.col("turn") - begin + 1) % 1 < width).select("ids")
+        tasks = max(1, int(share * counts.sum() / PORTION))
+        sums = _total(chosen.coalesce(tasks).mapInArrow(learn, "sums binary"))
+        if np.ndim(sums):
+            # Counts of texts that this round has seen again are replaced.
+            attention.update(sums, min(1.0, (1 - share) / covered) if covered else 0.0)
+        shared.destroy()
+        begin, covered = (begin + share) % 1, min(1.0, covered + share)
+    return attention
 
 
 def score_texts(documents: DataFrame, training: Column, tokenizer: str) -> DataFrame:
