@@ -8,6 +8,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -134,6 +135,14 @@ def test_linked_sets_share_a_part_whatever_is_frequent():
                 assert len(np.intersect1d(*keys))
 
 
+def test_frequent_shingles_are_counted_in_all_documents(spark):
+    words = [f"w{i}" for i in range(60)]
+    rows = [(i, " ".join(words[: i + 1])) for i in range(60)]
+    found = set_join._frequent(spark.createDataFrame(rows, "doc_id bigint, text string").repartition(7), 1)
+    expected = set_join.shingle_sets(pa.array([" ".join(words[: 61 - 15])]), 1)[0]
+    assert found.tolist() == expected.tolist()
+
+
 def test_later_copies_of_line_runs_go(spark):
     long = "one two three four five six seven eight nine ten"
     rows = [

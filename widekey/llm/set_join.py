@@ -24,6 +24,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -41,6 +42,9 @@ FAN = 16
 #: Rows that a task sorts at a time, and the most frequent shingles set aside.
 PORTION, FREQUENT = 2_000_000, 500_000
 
+#: Documents that have a frequent shingle, at least.
+OFTEN = 15
+
 
 def shingle_sets(texts: pa.Array, n: int) -> list[np.ndarray]:
     """The sorted shingle hashes of each text; none for a text without words."""
@@ -163,10 +167,11 @@ def join_sets(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
 
 
 def _frequent(documents: DataFrame, n: int) -> np.ndarray:
-    """Some shingles that many documents have, sorted.
+    """The shingles that most documents have, sorted: at most ``FREQUENT``, each in at
+    least ``OFTEN`` documents.
 
-    Which ones are missed or added changes the work, not the result.  So a fifth of the
-    documents is counted, in portions, and the list is bounded.
+    Every document counts.  Counts are dealt by the first bits of the shingle, as arrays,
+    so that a task adds up a small range of shingles at a time.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -176,15 +181,26 @@ def _frequent(documents: DataFrame, n: int) -> np.ndarray:
                 found = shingle_sets(batch.column("text"), n)
                 held += found
                 size += sum(map(len, found))
-            if held and (batch is None or size > PORTION):
+            if size and (batch is None or size > PORTION):
                 found, times = np.unique(np.concatenate(held), return_counts=True)
-                often = times > 2
-                yield pa.RecordBatch.from_arrays([found[often].view(np.int64), times[often]], ["shingle", "times"])
+                span = (found >> np.uint64(52)).astype(np.int32)
+                at = np.flatnonzero(np.append(True, span[1:] != span[:-1]))
+                ends = pa.array(np.append(at, len(found)).astype(np.int32))
+                lists = [pa.ListArray.from_arrays(ends, x) for x in (found.view(np.int64), times.astype(np.int32))]
+                yield pa.RecordBatch.from_arrays([pa.array(span[at]), *lists], ["span", "shingles", "times"])
                 held, size = [], 0
 
-    rows = documents.where(F.pmod(F.xxhash64("doc_id"), F.lit(5)) == 0).select("text")
-    counts = rows.mapInArrow(count, "shingle bigint, times bigint").groupBy("shingle").agg(F.sum("times").alias("times"))
-    top = counts.orderBy(F.desc("times"), "shingle").limit(FREQUENT).select("shingle").toPandas()
+    def add(rows: pa.Table) -> Iterator[pa.RecordBatch]:
+        found, place = np.unique(pc.list_flatten(rows["shingles"]).to_numpy(), return_inverse=True)
+        times = np.bincount(place, weights=pc.list_flatten(rows["times"]).to_numpy()).astype(np.int64)
+        often = times >= OFTEN
+        yield pa.RecordBatch.from_arrays([pa.array(found[often]), pa.array(times[often])], ["shingle", "times"])
+
+    counts = documents.select("text").mapInArrow(count, "span int, shingles array<bigint>, times array<int>")
+    totals = counts.repartition("span").sortWithinPartitions("span").mapInArrow(
+        lambda batches: runs(batches, ["span"], add), "shingle bigint, times bigint"
+    )
+    top = totals.orderBy(F.desc("times"), "shingle").limit(FREQUENT).select("shingle").toPandas()
     return np.sort(top["shingle"].to_numpy(np.int64).view(np.uint64))
 
 
