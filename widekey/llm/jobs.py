@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from widekey.llm import decontamination, language, language_model, line_dedup, mixing, set_join, toxicity, warc
 from widekey.llm import repeated_text as repeated_passages
 from widekey.llm.rows import id_remainder, table
+from widekey.llm.sharding import assign_shards, jump_shard
 from widekey.session import new_work_folder
 
 
@@ -64,6 +65,23 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def sharded_documents(spark: SparkSession, folder: str, shards: int = 16) -> DataFrame:
+    """The shard of every document and its place there, and its shard if there were one more."""
+    text = F.coalesce("text", F.lit("")).cast("binary")
+    documents = table(spark, folder, "documents").select(
+        "doc_id", (F.octet_length(text) + 1).cast("bigint").alias("size"), F.crc32(text).alias("text_crc32")
+    )
+    return assign_shards(documents, "doc_id", shards).select(
+        "doc_id",
+        "size",
+        "text_crc32",
+        F.lit("key").alias("law"),
+        "shard",
+        "slot",
+        jump_shard(F.col("doc_id"), shards + 1).alias("grown_shard"),
+    )
+
+
 def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without line runs that an earlier one has."""
     documents = table(spark, folder, "documents").select("doc_id", "text")
