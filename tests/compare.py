@@ -7,6 +7,7 @@ import math
 from collections import Counter
 
 import duckdb
+from pyspark.sql import Row
 
 INPUT_TABLES = ("legacy_users", "profile_fields", "work_profiles", "field_catalog")
 
@@ -21,6 +22,8 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(v):
+    if isinstance(v, Row):
+        v = v.asDict()
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)

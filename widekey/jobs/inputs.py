@@ -7,18 +7,19 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from widekey.functions.expressions import load_catalog
-from widekey.sources.tables import read_attributes, read_catalog, read_mapping, read_target
+from widekey.sources.tables import Source, read_attributes, read_catalog, read_mapping, read_target
 
 
 @dataclass(frozen=True)
 class InputPaths:
-    """Locations of the crosswalk, the attribute rows, the profile target and
-    the field catalog."""
+    """Where the crosswalk, the attribute rows, the profile target and the field
+    catalog are found: Parquet paths, file tables of other formats or relational
+    tables, in any mix."""
 
-    mapping: str
-    attributes: str
-    profiles: str
-    catalog: str
+    mapping: Source
+    attributes: Source
+    profiles: Source
+    catalog: Source
 
     @classmethod
     def in_folder(cls, folder: str) -> "InputPaths":
@@ -54,8 +55,9 @@ class Inputs:
         return {fid: name for fid, name, _ in self.catalog}
 
 
-def load_inputs(spark: SparkSession, folder: str) -> Inputs:
-    paths = InputPaths.in_folder(folder)
+def load_inputs(spark: SparkSession, folder: str | InputPaths) -> Inputs:
+    """The inputs in ``folder``, or wherever an ``InputPaths`` says."""
+    paths = folder if isinstance(folder, InputPaths) else InputPaths.in_folder(folder)
     catalog = load_catalog(read_catalog(spark, paths.catalog))
     return Inputs(
         paths=paths,

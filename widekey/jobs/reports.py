@@ -12,10 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from widekey.jobs.inputs import InputPaths, load_inputs
+from widekey.operators import accounts
 from widekey.operators import attributes as attr
 from widekey.operators import crosswalk as xw
 from widekey.operators import ordering, writes
 from widekey.operators.conform import conform_schema
+from widekey.operators.history import attribute_history
 from widekey.plans import migrate as mig
 from widekey.sources.tables import key_guard, read_target_raw
 from widekey.spec import TARGET_COLUMNS
@@ -293,3 +295,23 @@ def write_volume_by_field(spark: SparkSession, folder: str) -> DataFrame:
 def loose_variants(spark: SparkSession, folder: str) -> DataFrame:
     """Per field, values that differ only by surrounding white space or case."""
     return attr.loose_value_variants(load_inputs(spark, folder).attributes)
+
+
+def value_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every value each field of a legacy account has held, and the span in which
+    it was current."""
+    return attribute_history(load_inputs(spark, folder).attributes)
+
+
+def recoverable_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    """Profiles that legacy accounts without a match may belong to, by new id or
+    username once case and outer white space are ignored."""
+    i = load_inputs(spark, folder)
+    return accounts.recover_unmatched_accounts(i.mapping, i.profiles)
+
+
+def merge_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Target columns for which accounts that merge supply different latest values,
+    with the winner and what is lost."""
+    i = load_inputs(spark, folder)
+    return accounts.merge_value_conflicts(i.mapping, i.attributes, i.profiles, i.routing)

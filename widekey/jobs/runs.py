@@ -9,18 +9,21 @@ tables (see ``InputPaths``).
 from __future__ import annotations
 
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from widekey.jobs.inputs import Inputs, load_inputs
+from widekey.operators.accounts import missing_profiles, profile_documents
 from widekey.operators.crosswalk import pairs
 from widekey.operators.ordering import clustered_order
 from widekey.operators.writes import write_audit
 from widekey.plans.job import run_migration, run_resumable
 from widekey.plans.migrate import UnroutableFields, migrate, migration_frame, patch_delta
 from widekey.session import new_work_folder
-from widekey.sources.store import SnapshotStore, keyed_upsert
+from widekey.sources.store import SnapshotStore, ensure_table, keyed_upsert
+from widekey.sources.tables import key_guard
 from widekey.spec import ATTRIBUTE_COLUMNS, CARRIED_COLUMNS, TARGET_COLUMNS, TARGET_SCHEMA, MigrationSpec
 
 log = logging.getLogger(__name__)
@@ -170,3 +173,38 @@ def patch_delta_upsert(spark: SparkSession, folder: str) -> DataFrame:
     path = store.write_snapshot(keyed_upsert(store.current("patch_delta"), delta), "patch_delta", 0)
     store.ledger.record("patch_delta", 0, None, path)
     return delta
+
+
+def load_missing_profiles(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Add a profile with attributes for every new account in the crosswalk that has
+    none, and return the profiles added.
+
+    ``target`` names the table to fill (namespace.table, with a catalog before it for a
+    connector's store).  It is created if absent.  Profiles it holds stay as they are, so
+    a second run adds nothing.  Without a name, a new table takes the profiles of the
+    folder first.
+    """
+    inputs = load_inputs(spark, folder)
+    work = new_work_folder(spark, "load_missing_profiles")
+    if target is None:
+        target = f"default.work_profiles_{uuid.uuid4().hex[:12]}"
+        ensure_table(spark, *target.split("."), location=f"{work}/target")
+        inputs.profiles.select(*TARGET_COLUMNS).write.insertInto(target)
+    else:
+        ensure_table(spark, *target.rsplit(".", 1))
+    profiles = key_guard(spark.table(target))
+    missing_profiles(profiles, inputs.mapping, inputs.attributes, inputs.routing).write.parquet(f"{work}/added")
+    added = _snapshot(spark, f"{work}/added")
+    # One task writes all profiles of a userid.  If the write stops half way, a userid has
+    # all of them or none, and the next run adds the rest.
+    added.repartition("userid").write.insertInto(target)
+    return added
+
+
+def export_profile_documents(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
+    """Write each new account in the crosswalk as one document with all its dictionary
+    attributes, to ``location`` or a fresh folder, and return the stored documents."""
+    i = load_inputs(spark, folder)
+    path = location or new_work_folder(spark, "profile_documents")
+    profile_documents(i.mapping, i.attributes, i.profiles, i.names).write.parquet(path)
+    return spark.read.parquet(path)

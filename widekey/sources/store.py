@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from widekey.sources.tables import Source, read_target_raw
 from widekey.spec import TARGET_COLUMNS, TARGET_KEYS, TARGET_SCHEMA
 
 LEDGER_SCHEMA = T.StructType(
@@ -103,12 +104,13 @@ class Ledger:
 class SnapshotStore:
     """Versioned snapshots of the profile target under ``root``.
 
-    ``initial`` is the stored target the first run of a job starts from.
+    ``initial`` is the stored target the first run of a job starts from: a path, or
+    any other source of ``widekey.sources.tables``.
     """
 
     spark: SparkSession
     root: str
-    initial: str
+    initial: Source
 
     def __post_init__(self) -> None:
         self._ledger = Ledger(self.spark, f"{self.root}/ledger")
@@ -117,13 +119,13 @@ class SnapshotStore:
     def ledger(self) -> Ledger:
         return self._ledger
 
-    def current_path(self, job: str) -> str:
+    def current_path(self, job: str) -> Source:
         last = self.ledger.last(job)
         return last.snapshot_path if last is not None and last.snapshot_path else self.initial
 
     def current(self, job: str) -> DataFrame:
         """The latest full snapshot with any later deltas laid over it."""
-        base = self.spark.read.schema(TARGET_SCHEMA).parquet(self.current_path(job))
+        base = read_target_raw(self.spark, self.current_path(job))
         deltas = self.ledger.deltas(job)
         if not deltas:
             return base
@@ -206,14 +208,17 @@ def keyed_upsert(target: DataFrame, rows: DataFrame, keys=TARGET_KEYS, order: li
     return kept.unionByName(incoming)
 
 
-def ensure_table(spark: SparkSession, namespace: str, table: str, location: str, schema=TARGET_SCHEMA) -> bool:
+def ensure_table(
+    spark: SparkSession, namespace: str, table: str, location: str | None = None, schema=TARGET_SCHEMA
+) -> bool:
     """Create the namespace and the keyed table if absent; safe to repeat.
 
-    Returns whether the table exists afterwards.
+    Without a ``location`` the catalog chooses one.  Returns whether the table exists
+    afterwards.
     """
-    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{namespace}`")
+    quoted = ".".join(f"`{part}`" for part in namespace.split("."))
+    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {quoted}")
     cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS `{namespace}`.`{table}` ({cols}) USING parquet LOCATION '{location}'"
-    )
+    place = f" LOCATION '{location}'" if location else ""
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {quoted}.`{table}` ({cols}) USING parquet{place}")
     return spark.catalog.tableExists(f"{namespace}.{table}")

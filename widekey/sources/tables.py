@@ -1,7 +1,7 @@
 """Readers for the four inputs under their declared schemas.
 
-Each reader takes either a path to a file table (Parquet by default) or a
-``JdbcTable`` naming a relational table.  File tables are split by bytes;
+Each reader takes the path of a Parquet table, a ``FileTable`` of another format,
+or a ``JdbcTable`` naming a relational table.  File tables are split by bytes;
 JDBC tables are read in parallel ranges of a numeric key column.
 """
 
@@ -40,6 +40,25 @@ class JdbcTable:
     text_type: str = "TEXT"
 
 
+@dataclass(frozen=True)
+class FileTable:
+    """A table of files in any format that Spark reads, with its reader options."""
+
+    path: str
+    format: str = "parquet"
+    options: dict[str, str] = field(default_factory=dict)
+
+
+#: Where an input table is found.
+Source = str | FileTable | JdbcTable
+
+
+def _files(spark: SparkSession, source: str | FileTable, schema=None) -> DataFrame:
+    table = source if isinstance(source, FileTable) else FileTable(source)
+    reader = spark.read.format(table.format).options(**table.options)
+    return (reader.schema(schema) if schema else reader).load(table.path)
+
+
 def _ddl(schema) -> str:
     return ", ".join(f"{f.name} {f.dataType.simpleString().upper()}" for f in schema.fields)
 
@@ -72,14 +91,17 @@ def jdbc_read_options(source: JdbcTable, dbtable: str | None = None, schema=None
 def _read(spark: SparkSession, source, schema, dbtable: str | None = None) -> DataFrame:
     if isinstance(source, JdbcTable):
         return spark.read.format("jdbc").options(**jdbc_read_options(source, dbtable, schema)).load()
-    return spark.read.schema(schema).parquet(source)
+    return _files(spark, source, schema)
 
 
 def _require_columns(spark: SparkSession, source, names) -> None:
-    """Fail when a file table lacks a column; a schema-on-read would fill nulls."""
-    if isinstance(source, JdbcTable):
+    """Fail when a file table lacks a column; a schema-on-read would fill nulls.
+
+    JSON files are exempt: each row names its own columns.
+    """
+    if isinstance(source, JdbcTable) or isinstance(source, FileTable) and source.format == "json":
         return
-    present = set(spark.read.parquet(source).schema.fieldNames())
+    present = set(_files(spark, source).schema.fieldNames())
     missing = [n for n in names if n not in present]
     if missing:
         raise ValueError(f"{source}: missing columns {missing}")
@@ -106,7 +128,7 @@ def read_mapping(spark: SparkSession, source) -> DataFrame:
     """The id crosswalk as legacy_id, new_id as text, username; repeats kept."""
     if isinstance(source, JdbcTable):
         return _read(spark, source, MAPPING_SCHEMA, dbtable=mapping_subquery(source.table, source.text_type))
-    raw = spark.read.parquet(source)
+    raw = _files(spark, source)
     return raw.select(
         F.col("legacy_id").cast("bigint").alias("legacy_id"),
         F.col("new_id").cast("string").alias("new_id"),
