@@ -128,7 +128,7 @@ def test_history_joins_runs_across_range_borders(spark):
 def test_jobs_read_other_formats(spark, scratch):
     folder = write_inputs(spark, f"{scratch}/in", MAPPING, ATTRIBUTES, PROFILES)
     stored = InputPaths.in_folder(folder)
-    marks = {"header": "true", "nullValue": "NULL", "emptyValue": "EMPTY"}
+    marks = {"header": "true", "nullValue": "NULL"}
     for name, kind in (("legacy_users", "json"), ("profile_fields", "orc"), ("work_profiles", "csv")):
         table = spark.read.parquet(f"{folder}/{name}.parquet")
         table.write.format(kind).options(**marks if kind == "csv" else {}).save(f"{scratch}/{name}")
