@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from tables import ATTRIBUTES, MAPPING, OVERWRITTEN, PATCHED, PROFILES, at, keyed, write_inputs
 from widekey.jobs.inputs import load_inputs
+from widekey.jobs.reports import progress_counts
 from widekey.jobs.runs import resumable_patch_migration
-from widekey.plans.job import run_resumable
+from widekey.plans.job import attributes_by_batch, run_batch, run_resumable
 from widekey.sources.store import SnapshotStore
 from widekey.spec import ATTRIBUTE_SCHEMA, TARGET_SCHEMA, MigrationSpec
 from widekey.streaming.incremental import StreamPaths, read_quarantine, run_incremental
@@ -48,6 +49,30 @@ def test_resumed_batches_equal_one_run(spark, scratch, mode, expected):
     assert again == path and store.ledger.done("job") == batches
 
 
+def test_a_batch_reads_only_its_own_attribute_rows(spark, scratch, capsys):
+    folder = write_inputs(spark, f"{scratch}/in", MAPPING, ATTRIBUTES, PROFILES)
+    i = load_inputs(spark, folder)
+    store = SnapshotStore(spark, f"{scratch}/store", i.paths.profiles)
+    plan = [(0, None, 2), (1, 2, 6), (2, 6, None)]
+    stored = attributes_by_batch(store, "job", i.attributes, plan)
+    assert {r.legacy_id for r in stored.where("batch = 1").collect()} == {2, 3, 4}
+    stored.where("batch = 1").explain()
+    assert "PartitionFilters: [isnotnull(batch" in capsys.readouterr().out
+    # A resumed run reads the rows as they were stored, whatever the source holds by now.
+    again = attributes_by_batch(store, "job", i.attributes.where("false"), plan)
+    assert again.count() == len(ATTRIBUTES)
+
+
+@pytest.mark.parametrize("policy", ["quarantine", "skip"])
+def test_progress_is_counted_while_writing(spark, scratch, policy):
+    folder = write_inputs(spark, f"{scratch}/in", MAPPING, ATTRIBUTES, PROFILES)
+    i = load_inputs(spark, folder)
+    store = SnapshotStore(spark, f"{scratch}/store", i.paths.profiles)
+    spec = MigrationSpec(routing=i.routing, on_unrouted=policy)
+    out = run_batch(store, "job", 0, i.mapping, i.attributes, spec, i.names)
+    assert spark.read.parquet(out.progress).collect() == progress_counts(spark, folder).collect()
+
+
 def test_a_repeated_call_resumes_from_the_stored_ledger(spark, scratch):
     folder = write_inputs(spark, f"{scratch}/in", MAPPING, ATTRIBUTES, PROFILES)
     i = load_inputs(spark, folder)
@@ -64,6 +89,22 @@ def test_a_repeated_call_resumes_from_the_stored_ledger(spark, scratch):
     assert entries[0].batch == 0 and len({e.batch for e in entries}) >= 2
 
 
+def test_micro_batches_do_not_read_the_target(spark, scratch):
+    folder = write_inputs(spark, f"{scratch}/in", MAPPING, ATTRIBUTES, PROFILES)
+    i = load_inputs(spark, folder)
+    spec = MigrationSpec(routing=i.routing, on_unrouted="skip")
+    paths = StreamPaths(f"{scratch}/ck", f"{scratch}/audit", f"{scratch}/quarantine")
+    # A target that does not exist yet only fails the merge at the end.
+    store = SnapshotStore(spark, f"{scratch}/store", f"{scratch}/later")
+    run = dict(job="s", with_audit=False, with_quarantine=False)
+    with pytest.raises(Exception, match="later"):
+        run_incremental(spark, i.paths.attributes, i.mapping, store, spec, i.names, paths, **run)
+    assert store.ledger.done("s-winners") == {0}
+    i.profiles.write.parquet(f"{scratch}/later")
+    path = run_incremental(spark, i.paths.attributes, i.mapping, store, spec, i.names, paths, **run)
+    assert keyed(spark.read.schema(TARGET_SCHEMA).parquet(path)) == PATCHED
+
+
 @pytest.mark.parametrize("files", [None, 1])
 @pytest.mark.parametrize("mode,expected", [("patch", PATCHED), ("overwrite", OVERWRITTEN)])
 def test_stream_restart_equals_one_run(spark, scratch, mode, expected, files):
@@ -84,13 +125,10 @@ def test_stream_restart_equals_one_run(spark, scratch, mode, expected, files):
     path = run_incremental(spark, landing, i.mapping, store, spec, i.names, paths, **run)
     assert store.ledger.done("s") > first_batches
     assert keyed(spark.read.schema(TARGET_SCHEMA).parquet(path)) == expected
-    # Micro-batches wrote deltas of touched rows only; each run compacted once.
+    # Each run wrote the target once, however many micro-batches it had.
     entries = store.ledger.entries("s")
-    deltas = [e for e in entries if e.kind == "delta"]
-    assert deltas and not store.ledger.deltas("s")
-    for e in deltas:
-        touched = {(r.userid, r.username) for r in spark.read.parquet(e.snapshot_path).collect()}
-        assert touched <= {("u-a", "alice"), ("u-a", "Alice"), ("u-b", "bob")}
+    assert [e.kind for e in entries] == ["snapshot"] * 2
+    assert not store.ledger.deltas("s-winners")
     # Nothing new: the checkpoints resume after the last file and nothing is re-applied.
     run_incremental(spark, landing, i.mapping, store, spec, i.names, paths, **run)
     assert store.ledger.entries("s") == entries

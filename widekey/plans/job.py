@@ -2,7 +2,8 @@
 
 A run validates, writes the quarantine, the new target snapshot, the audit
 table and the progress counts, and only then records itself in the ledger.
-A failure before the ledger row leaves the previous target current.
+A failure before the ledger row leaves the previous target current.  The counts
+are observed while the other tables are written.
 """
 
 from __future__ import annotations
@@ -11,14 +12,14 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from widekey.operators.crosswalk import assert_mapping_valid, pairs
+from widekey.operators.crosswalk import assert_mapping_valid
 from widekey.operators.writes import legacy_summary, unrouted_fields, write_audit
 from widekey.plans.lineage import cut_lineage
-from widekey.plans.migrate import assert_routable, migrate, migration_progress
+from widekey.plans.migrate import assert_routable, migrate
 from widekey.sources.store import DELTA, SNAPSHOT, SnapshotStore, path_exists
 from widekey.spec import MigrationSpec
 
@@ -31,6 +32,26 @@ class RunOutputs:
     progress: str
 
 
+PROGRESS = ("mapping_rows", "pairs", "unmatched_rows", "writes", "touched_profiles", "unrouted_rows")
+
+
+def _counted(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
+    """``df`` and its number of rows, known as ``name`` once it has been written."""
+    count = Observation()
+    return df.observe(count, F.count(F.lit(1)).alias(name)), count
+
+
+def _counted_pairs(mapping: DataFrame, profiles: DataFrame) -> tuple[DataFrame, list[Observation]]:
+    """All pairs of the crosswalk, stored, with the counts seen on the way."""
+    m, rows = _counted(mapping.select("legacy_id", "new_id"), "mapping_rows")
+    p = profiles.select("userid", "username")
+    found = Observation()
+    joined = m.join(p, m.new_id == p.userid, "left").observe(
+        found, F.count("userid").alias("pairs"), F.count_if(F.col("userid").isNull()).alias("unmatched_rows")
+    )
+    return cut_lineage(joined.where("userid IS NOT NULL")), [rows, found]
+
+
 def run_batch(
     store: SnapshotStore,
     job: str,
@@ -55,32 +76,38 @@ def run_batch(
     # audit and the counts; each is computed once and kept in the shared
     # checkpoint folder, so later actions neither recompute them nor depend
     # on executors that may be gone.
-    pair_rows = cut_lineage(pairs(mapping, profiles))
-    summary = cut_lineage(legacy_summary(attributes, spec.routing))
+    pair_rows, seen = _counted_pairs(mapping, profiles)
     offending = unrouted_fields(pair_rows, attributes, spec.routing, names)
     if spec.on_unrouted == "error":
         assert_routable(offending)
+    summary = cut_lineage(legacy_summary(attributes, spec.routing))
     quarantine = store.side_path("quarantine", job, batch) if spec.on_unrouted == "quarantine" else None
     audit = store.side_path("audit", job, batch)
     progress = store.side_path("progress", job, batch)
-    result = migrate(profiles, mapping, attributes, spec, touched_only=as_delta, summary=summary)
+    touched = Observation()
+    result = migrate(profiles, mapping, attributes, spec, touched_only=as_delta, summary=summary, touched=touched)
+    writes, n_writes = _counted(write_audit(pair_rows, attributes, spec.routing), "writes")
+    offending, n_unrouted = _counted(offending, "unrouted_rows")
     # The outputs are independent, so they are written as concurrent Spark
     # jobs; the ledger row follows only when every one has succeeded.
     outputs = {
-        "audit": lambda: write_audit(pair_rows, attributes, spec.routing).write.parquet(audit),
-        "progress": lambda: migration_progress(mapping, pair_rows, summary, offending).write.parquet(progress),
+        "audit": lambda: writes.write.parquet(audit),
+        # Rows that are only skipped are written nowhere, so they are counted on their own.
+        "unrouted": offending.count if quarantine is None else lambda: offending.write.parquet(quarantine),
         "target": (
             (lambda: store.write_delta_data(result, job, batch))
             if as_delta
             else (lambda: store.write_snapshot(result, job, batch))
         ),
     }
-    if quarantine is not None:
-        outputs["quarantine"] = lambda: offending.write.parquet(quarantine)
     with ThreadPoolExecutor(max_workers=len(outputs)) as pool:
         futures = {name: pool.submit(fn) for name, fn in outputs.items()}
         done = {name: f.result() for name, f in futures.items()}
     snapshot = done["target"]
+    counts = {name: int(n) for o in (*seen, touched, n_writes, n_unrouted) for name, n in o.get.items()}
+    row = [tuple(counts[name] for name in PROGRESS)]
+    schema = ", ".join(f"{name} bigint" for name in PROGRESS)
+    store.spark.createDataFrame(row, schema).coalesce(1).write.parquet(progress)
     if before_record is not None:
         before_record()
     store.ledger.record(job, batch, last_legacy_id, snapshot, kind=DELTA if as_delta else SNAPSHOT)
@@ -131,6 +158,27 @@ def plan_ranges(spark: SparkSession, store: SnapshotStore, job: str, mapping: Da
     return out
 
 
+def _ddl(df: DataFrame) -> str:
+    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema)
+
+
+def attributes_by_batch(store: SnapshotStore, job: str, attributes: DataFrame, plan: list) -> DataFrame:
+    """The attribute rows stored once in a folder for each batch, with their ``batch``.
+
+    A batch then reads its own folder instead of the whole source, and a resumed run
+    works on the same rows.
+    """
+    name = f"{job}-attributes"
+    stored = store.ledger.last(name)
+    if stored is None:
+        past = [(F.col("legacy_id") >= upper).cast("int") for _, _, upper in plan if upper is not None]
+        path = store.side_path("attributes", job, 0)
+        attributes.withColumn("batch", sum(past, F.lit(0))).write.partitionBy("batch").parquet(path)
+        store.ledger.record(name, 0, None, path)
+        stored = store.ledger.last(name)
+    return store.spark.read.schema(f"{_ddl(attributes)}, batch int").parquet(stored.snapshot_path)
+
+
 def _in_range(df: DataFrame, lower, upper) -> DataFrame:
     cond = F.lit(True)
     if lower is not None:
@@ -164,18 +212,22 @@ def run_resumable(
     """
     done = store.ledger.done(job)
     ran = 0
-    for batch, lower, upper in plan_ranges(spark, store, job, mapping, n_batches):
+    plan = plan_ranges(spark, store, job, mapping, n_batches)
+    by_batch = None
+    for batch, lower, upper in plan:
         if batch in done:
             continue
         if stop_after is not None and ran >= stop_after:
             break
+        if by_batch is None:
+            by_batch = attributes_by_batch(store, job, attributes, plan)
         hook = (lambda b=batch: before_record(b)) if before_record else None
         run_batch(
             store,
             job,
             batch,
             _in_range(mapping, lower, upper),
-            _in_range(attributes, lower, upper),
+            by_batch.where(F.col("batch") == batch).drop("batch"),
             spec,
             names,
             last_legacy_id=None if upper is None else upper - 1,
@@ -183,7 +235,6 @@ def run_resumable(
             as_delta=True,
         )
         ran += 1
-    plan = plan_ranges(spark, store, job, mapping, n_batches)
     if {b for b, _, _ in plan} <= store.ledger.done(job):
         return store.compact(job)
     return store.current_path(job)

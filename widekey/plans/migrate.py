@@ -18,7 +18,7 @@ multiplied by usernames, and a hot account is one row from step 1 on.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from widekey.operators.crosswalk import links
@@ -92,10 +92,14 @@ def migrate(
     spec: MigrationSpec,
     touched_only: bool = False,
     summary: DataFrame | None = None,
+    touched: Observation | None = None,
 ) -> DataFrame:
     """The migrated target in ``spec.mode``; validation is the caller's step.
-    With ``touched_only`` just the rows some write reaches, as a delta."""
+    With ``touched_only`` just the rows some write reaches, as a delta.  ``touched``
+    learns the number ``touched_profiles`` of such rows when the result is written."""
     frame = migration_frame(profiles, mapping, attributes, spec.routing, touched_only, summary)
+    if touched is not None:
+        frame = frame.observe(touched, F.count("_last").alias("touched_profiles"))
     result = patched(frame) if spec.mode == "patch" else overwritten(frame)
     return result.select(*TARGET_COLUMNS)
 

@@ -3,17 +3,13 @@
 Three Structured Streaming queries read the same attribute folder, each with
 its own checkpoint, so a restart neither loses nor re-applies input:
 
-* cells       routed rows joined to the static crosswalk feed a stateful
-              aggregation keeping, per (new id, column) in patch mode or per
-              new id in overwrite mode, the write with the greatest
-              (legacy_id, seq).  Each micro-batch applies its updated
-              winners to the rows of the new ids they reach and writes just
-              those rows as a delta, recorded in the ledger under the batch
-              id; a batch id already recorded is skipped.  When the run ends
-              the deltas are compacted into one full snapshot, so the target
-              is rewritten once per run, not once per micro-batch.  Ordering
-              by (legacy_id, seq) in state, not by arrival, is what keeps a
-              late row from winning.
+* cells       each micro-batch joins its routed rows to the static crosswalk and
+              stores only its own winners: per (new id, column) in patch mode or
+              per new id in overwrite mode, the write with the greatest
+              (legacy_id, seq).  It keeps no state and never reads the target.
+              When the run ends, the winners of all micro-batches are merged and
+              applied to the initial target once, as a new snapshot.  Winners keep
+              their (legacy_id, seq), so a late row never beats a newer one.
 * audit       routed rows joined to the static pairs, appended to a file sink.
 * quarantine  unroutable rows of paired legacy ids, appended to a file sink
               however late they land.  Repeated rows are equal in every
@@ -32,7 +28,8 @@ from widekey.functions.expressions import audit_message, lookup
 from widekey.operators.attributes import routed, unrouted
 from widekey.operators.crosswalk import links, pairs
 from widekey.plans.lineage import cut_lineage
-from widekey.sources.store import SnapshotStore
+from widekey.sources.store import DELTA, SnapshotStore
+from widekey.sources.tables import read_target_raw
 from widekey.spec import ATTRIBUTE_COLUMNS, ATTRIBUTE_SCHEMA, CARRIED_COLUMNS, TARGET_COLUMNS, TARGET_KEYS, MigrationSpec
 
 
@@ -43,9 +40,8 @@ class StreamPaths:
     quarantine: str
 
 
-# Input read per micro-batch when no file count is given.  Every micro-batch
-# looks up the profiles it touches in the whole target, so micro-batches are
-# sized by bytes and kept large.
+# Input read per micro-batch when no file count is given.  Each micro-batch stores at
+# most one winner per new id and column, so large ones leave less to merge.
 MICRO_BATCH_BYTES = 16 << 30
 
 
@@ -63,53 +59,72 @@ def attribute_stream(spark: SparkSession, folder: str, files_per_trigger: int |
     return reader.parquet(folder)
 
 
-def cell_winners(stream: DataFrame, mapping: DataFrame, spec: MigrationSpec) -> DataFrame:
-    """Stateful winners by (legacy_id, seq)."""
-    linked = routed(stream, spec.routing).join(links(mapping), "legacy_id")
+def cell_winners(writes: DataFrame, mode: str) -> DataFrame:
+    """The winner of each cell: new_id, target_col, legacy_id, seq and value.
+
+    A cell is a new id's column, or in overwrite mode its whole profile.  ``writes``
+    has these columns too, so winners can be merged with later ones.
+    """
+    cell = ["new_id", "target_col"] if mode == "patch" else ["new_id"]
     order = F.struct("legacy_id", "seq")
-    if spec.mode == "patch":
-        return linked.groupBy("new_id", "target_col").agg(F.max_by(F.struct("value"), order).alias("cell"))
-    return linked.groupBy("new_id").agg(F.max_by(F.struct("target_col", "value"), order).alias("cell"))
-
-
-def apply_winners(target: DataFrame, winners: DataFrame, mode: str, touched_only: bool = False) -> DataFrame:
-    """The target with one micro-batch's updated winners applied; with
-    ``touched_only``, just the rows of the new ids the winners reach."""
-    how = "inner" if touched_only else "left"
-    if mode == "patch":
-        per_id = winners.groupBy("new_id").agg(
-            *[
-                F.first(F.when(F.col("target_col") == c, F.col("cell")), ignorenulls=True).alias(f"_new_{c}")
-                for c in ATTRIBUTE_COLUMNS
-            ]
-        )
-        joined = target.join(per_id, target.userid == per_id.new_id, how)
-        cols = [
-            F.when(F.col(f"_new_{c}").isNotNull(), F.col(f"_new_{c}.value")).otherwise(F.col(c)).alias(c)
-            for c in ATTRIBUTE_COLUMNS
-        ]
-    else:
-        joined = target.join(winners, target.userid == winners.new_id, how)
-        cols = [
-            F.when(F.col("cell").isNull(), F.col(c))
-            .otherwise(F.when(F.col("cell.target_col") == c, F.col("cell.value")))
-            .alias(c)
-            for c in ATTRIBUTE_COLUMNS
-        ]
+    last = F.max_by(F.struct("target_col", "legacy_id", "seq", "value"), order).alias("w")
+    return writes.groupBy(*cell).agg(last).select("new_id", "w.*")
+
+
+def apply_winners(target: DataFrame, winners: DataFrame, mode: str) -> DataFrame:
+    """The target with the winners of all writes applied."""
+    cell = {c: F.when(F.col("target_col") == c, F.struct("value")) for c in ATTRIBUTE_COLUMNS}
+    per_id = winners.groupBy("new_id").agg(*[F.max(cell[c]).alias(f"_new_{c}") for c in ATTRIBUTE_COLUMNS])
+    joined = target.join(per_id, target.userid == per_id.new_id, "left")
+    kept = {c: F.col(c) if mode == "patch" else F.when(F.col("new_id").isNull(), F.col(c)) for c in ATTRIBUTE_COLUMNS}
+    cols = [
+        F.when(F.col(f"_new_{c}").isNotNull(), F.col(f"_new_{c}.value")).otherwise(kept[c]).alias(c)
+        for c in ATTRIBUTE_COLUMNS
+    ]
     return joined.select(*TARGET_KEYS, *cols, *CARRIED_COLUMNS).select(*TARGET_COLUMNS)
 
 
-def _apply_batch(store: SnapshotStore, job: str, mode: str):
-    """Each micro-batch writes only the profile rows it touches, as a delta."""
+def _winners_job(job: str) -> str:
+    """The ledger's name for the winners behind a job's target."""
+    return f"{job}-winners"
+
+
+def _store_winners(store: SnapshotStore, job: str, mode: str):
+    """Each micro-batch stores its winners and records them; a recorded one is skipped."""
+    name = _winners_job(job)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if batch_id in store.ledger.done(job):
+        if batch_id in store.ledger.done(name):
             return
-        store.write_delta(apply_winners(store.current(job), batch, mode, touched_only=True), job, batch_id)
+        path = store.side_path("winners", job, batch_id)
+        cell_winners(batch, mode).write.parquet(path)
+        store.ledger.record(name, batch_id, None, path, kind=DELTA)
 
     return handle
 
 
+def merge_winners(store: SnapshotStore, job: str, mode: str) -> str:
+    """Apply all winners stored so far to the initial target; returns the snapshot's path.
+
+    The merged winners replace those of single micro-batches, so that the next run
+    reads one table of at most one row per cell.  Nothing new leaves all as it is.
+    """
+    name = _winners_job(job)
+    pending = store.ledger.deltas(name)
+    if pending:
+        merged = store.ledger.last(name)
+        paths = [entry.snapshot_path for entry in [*([merged] if merged else []), *pending]]
+        path = store.side_path("winners", job, pending[-1].batch)
+        cell_winners(store.spark.read.parquet(*paths), mode).write.parquet(path)
+        store.ledger.record(name, pending[-1].batch, None, path)
+    merged, target = store.ledger.last(name), store.ledger.last(job)
+    if merged and (target is None or target.batch < merged.batch):
+        initial = read_target_raw(store.spark, store.initial)
+        result = apply_winners(initial, store.spark.read.parquet(merged.snapshot_path), mode)
+        store.ledger.record(job, merged.batch, None, store.write_snapshot(result, job, merged.batch))
+    return store.current_path(job)
+
+
 def run_incremental(
     spark: SparkSession,
     folder: str,
@@ -126,13 +141,12 @@ def run_incremental(
     """Consume every file now in ``folder`` (availableNow) and return the
     current target snapshot path.  Calling it again after more files arrive
     continues from the checkpoints."""
-    profiles = store.current(job)
     queries = []
-    winners = cell_winners(attribute_stream(spark, folder, files_per_trigger), mapping, spec)
+    writes = routed(attribute_stream(spark, folder, files_per_trigger), spec.routing).join(links(mapping), "legacy_id")
     queries.append(
-        winners.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{paths.checkpoints}/cells")
-        .foreachBatch(_apply_batch(store, job, spec.mode))
+        writes.select("new_id", "target_col", "legacy_id", "seq", "value")
+        .writeStream.option("checkpointLocation", f"{paths.checkpoints}/cells")
+        .foreachBatch(_store_winners(store, job, spec.mode))
         .trigger(availableNow=True)
         .start()
     )
@@ -140,7 +154,7 @@ def run_incremental(
         # The pairs are static for the run; materialised once so that each
         # micro-batch of the audit and quarantine streams reads them instead of
         # joining the crosswalk to the profiles again.
-        pair_rows = cut_lineage(pairs(mapping, profiles).select("legacy_id", "userid", "username"))
+        pair_rows = cut_lineage(pairs(mapping, store.current(job)).select("legacy_id", "userid", "username"))
     if with_audit:
         stream = attribute_stream(spark, folder, files_per_trigger)
         audit = (
@@ -171,7 +185,7 @@ def run_incremental(
     for q in queries:
         if q.exception() is not None:
             raise RuntimeError(f"streaming query failed: {q.exception()}")
-    return store.compact(job)
+    return merge_winners(store, job, spec.mode)
 
 
 def quarantined_stream(
