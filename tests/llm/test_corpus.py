@@ -24,6 +24,8 @@ from widekey.llm import (
     toxicity,
     warc,
 )
+from widekey.llm.arrays import utf8, word_hashes
+from widekey.llm.repeats import Frequent, frequent_hashes, repeated_hashes
 
 SCHEMA = "doc_id bigint, text string, source string, hash int"
 
@@ -131,16 +133,25 @@ def test_linked_sets_share_a_part_whatever_is_frequent():
             both = len(np.intersect1d(a, b))
             if len(b) and 100 * both >= 85 * (len(a) + len(b) - both):
                 frequent = a[rng.random(len(a)) < rng.choice([0, 0.5, 1])]
-                keys = [set_join.part_keys(x, 85, frequent) for x in (a, b)]
+                keys = [set_join.part_keys(x, 85, Frequent(frequent >> np.uint64(20))) for x in (a, b)]
                 assert len(np.intersect1d(*keys))
 
 
-def test_frequent_shingles_are_counted_in_all_documents(spark):
+def test_frequent_and_repeated_shingles_are_found_in_all_documents(spark):
     words = [f"w{i}" for i in range(60)]
     rows = [(i, " ".join(words[: i + 1])) for i in range(60)]
-    found = set_join._frequent(spark.createDataFrame(rows, "doc_id bigint, text string").repartition(7), 1)
-    expected = set_join.shingle_sets(pa.array([" ".join(words[: 61 - 15])]), 1)[0]
-    assert found.tolist() == expected.tolist()
+    documents = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(7)
+    every = word_hashes(*utf8(pa.array([" ".join(words)])))[0]
+
+    def hashes(texts):
+        return word_hashes(*utf8(texts))[0]
+
+    found = frequent_hashes(documents, hashes, 15, 1000)
+    assert found.has(every).tolist() == [True] * 46 + [False] * 14
+    assert frequent_hashes(documents, hashes, 15, 20).has(every).sum() == 20
+    # The last word occurs once.
+    assert repeated_hashes(documents, hashes).has(every).tolist() == [True] * 59 + [False]
+    assert not repeated_hashes(documents.where("false"), hashes).has(every).any()
 
 
 def test_later_copies_of_line_runs_go(spark):

@@ -24,11 +24,11 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from widekey.llm.arrays import mix, pieces, shingles, utf8, word_hashes
+from widekey.llm.repeats import PORTION, Frequent, frequent_hashes, repeated_hashes
 from widekey.llm.rows import runs
 from widekey.operators.components import connected_components
 from widekey.plans.lineage import cut_lineage
@@ -39,8 +39,8 @@ TILE = 4 << 20
 #: Children of a tree node.
 FAN = 16
 
-#: Rows that a task sorts at a time, and the most frequent shingles set aside.
-PORTION, FREQUENT = 2_000_000, 500_000
+#: The most frequent shingles set aside.
+FREQUENT = 500_000
 
 #: Documents that have a frequent shingle, at least.
 OFTEN = 15
@@ -66,7 +66,7 @@ def _parts(own: np.ndarray, level: int, parts: int) -> tuple[np.ndarray, np.ndar
     return names, np.bincount(place, minlength=parts)
 
 
-def part_keys(own: np.ndarray, percent: int, frequent: np.ndarray) -> np.ndarray:
+def part_keys(own: np.ndarray, percent: int, frequent: Frequent) -> np.ndarray:
     """Hashes of a set's parts; two linked sets have at least one in common.
 
     Sizes fall into levels whose bounds grow by 1 / t**2.  The larger set of a pair
@@ -78,16 +78,14 @@ def part_keys(own: np.ndarray, percent: int, frequent: np.ndarray) -> np.ndarray
     either set.  So all parts below that size are passed over: small and empty parts
     tie unlike sets together.
 
-    Parts are first made without ``frequent`` shingles (sorted), which only takes
+    Parts are first made without ``frequent`` shingles, which only takes
     differences away, and need two shingles.  If the common ones may all be smaller,
     then both sets see that, and both give parts of all their shingles too.
     """
     t = percent / 100
     growth = 1 / t**2 if t < 1 else 2.0
     own_level = int(math.log(len(own)) / math.log(growth) + 1e-9)
-    rare = own
-    if len(frequent):
-        rare = own[frequent[np.minimum(np.searchsorted(frequent, own), len(frequent) - 1)] != own]
+    rare = own[~frequent.has(own)]
     keys = []
     for level in (own_level, own_level + 1):
         if level > own_level and len(own) < t * growth**level - 1:
@@ -166,57 +164,29 @@ def join_sets(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     return links
 
 
-def _frequent(documents: DataFrame, n: int) -> np.ndarray:
-    """The shingles that most documents have, sorted: at most ``FREQUENT``, each in at
-    least ``OFTEN`` documents.
-
-    Every document counts.  Counts are dealt by the first bits of the shingle, as arrays,
-    so that a task adds up a small range of shingles at a time.
-    """
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
-        for batch in itertools.chain(pieces(batches), [None]):
-            if batch is not None:
-                found = shingle_sets(batch.column("text"), n)
-                held += found
-                size += sum(map(len, found))
-            if size and (batch is None or size > PORTION):
-                found, times = np.unique(np.concatenate(held), return_counts=True)
-                span = (found >> np.uint64(52)).astype(np.int32)
-                at = np.flatnonzero(np.append(True, span[1:] != span[:-1]))
-                ends = pa.array(np.append(at, len(found)).astype(np.int32))
-                lists = [pa.ListArray.from_arrays(ends, x) for x in (found.view(np.int64), times.astype(np.int32))]
-                yield pa.RecordBatch.from_arrays([pa.array(span[at]), *lists], ["span", "shingles", "times"])
-                held, size = [], 0
-
-    def add(rows: pa.Table) -> Iterator[pa.RecordBatch]:
-        found, place = np.unique(pc.list_flatten(rows["shingles"]).to_numpy(), return_inverse=True)
-        times = np.bincount(place, weights=pc.list_flatten(rows["times"]).to_numpy()).astype(np.int64)
-        often = times >= OFTEN
-        yield pa.RecordBatch.from_arrays([pa.array(found[often]), pa.array(times[often])], ["shingle", "times"])
-
-    counts = documents.select("text").mapInArrow(count, "span int, shingles array<bigint>, times array<int>")
-    totals = counts.repartition("span").sortWithinPartitions("span").mapInArrow(
-        lambda batches: runs(batches, ["span"], add), "shingle bigint, times bigint"
+def _scan(documents: DataFrame, n: int, percent: int) -> DataFrame:
+    """``doc_id``, ``hash`` of the text, ``n_shingles``, ``size`` in bytes, ``class`` (null
+    without words) and ``parts`` of each row.  Parts that only one row has are left out."""
+    context = documents.sparkSession.sparkContext
+    none = np.zeros(0, np.uint64)
+    frequent = context.broadcast(
+        frequent_hashes(documents, lambda texts: np.concatenate([none, *shingle_sets(texts, n)]), OFTEN, FREQUENT)
     )
-    top = totals.orderBy(F.desc("times"), "shingle").limit(FREQUENT).select("shingle").toPandas()
-    return np.sort(top["shingle"].to_numpy(np.int64).view(np.uint64))
 
+    def described(texts: pa.Array) -> tuple[list[np.ndarray], list[int | None], list[np.ndarray]]:
+        sets = shingle_sets(texts, n)
+        classes = [class_id(x) if len(x) else None for x in sets]
+        # Of equal sets in a batch one gives the parts.
+        first = {c: i for i, c in reversed(list(enumerate(classes)))}
+        own = [len(x) > 0 and first[c] == i for i, (c, x) in enumerate(zip(classes, sets, strict=True))]
+        return sets, classes, [part_keys(x, percent, frequent.value) if o else none for x, o in zip(sets, own, strict=True)]
 
-def _scan(documents: DataFrame, n: int, percent: int) -> DataFrame:
-    """``doc_id``, ``hash`` of the text, ``n_shingles``, ``size`` in bytes, ``class`` (null
-    without words) and ``parts`` of each row."""
-    frequent = documents.sparkSession.sparkContext.broadcast(_frequent(documents, n))
+    repeated = context.broadcast(repeated_hashes(documents, lambda texts: np.concatenate([none, *described(texts)[2]])))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches):
-            sets = shingle_sets(batch.column("text"), n)
-            classes = [class_id(x) if len(x) else None for x in sets]
-            # Of equal sets in a batch one gives the parts.
-            first = {c: i for i, c in reversed(list(enumerate(classes)))}
-            none = np.zeros(0, np.uint64)
-            keys = [part_keys(x, percent, frequent.value) if len(x) and first[c] == i else none for i, (c, x) in enumerate(zip(classes, sets, strict=True))]
+            sets, classes, keys = described(batch.column("text"))
+            keys = [x[repeated.value.has(x)] for x in keys]
             ends = np.cumsum([0, *map(len, keys)]).astype(np.int32)
             columns = {
                 "doc_id": batch.column("doc_id"),
