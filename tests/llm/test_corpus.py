@@ -8,6 +8,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -180,6 +181,17 @@ def test_later_copies_of_line_runs_go(spark):
     ]
 
 
+def test_windows_line_ends_leave_blank_lines_blank(spark):
+    blank = "\r\n".join(["x y", *[""] * 14, "z"])
+    run = "\r\n".join(["one two three four five six", "", "seven eight nine ten"])
+    rows = [(1, blank), (2, blank.replace("x", "w")), (3, f"{run}\r\nend"), (4, f"start\r\n{run}\r\n\v\r\nstop")]
+    found = line_dedup.remove_repeated_lines(spark.createDataFrame(rows, "doc_id bigint, text string"))
+    got = {r.doc_id: (r.n_lines, r.n_removed, r.text) for r in found.collect()}
+    assert got == {
+        1: (2, 0, blank), 2: (2, 0, blank.replace("x", "w")), 3: (3, 0, f"{run}\r\nend"), 4: (4, 2, "start\r\nstop"),
+    }
+
+
 def test_repeated_line_runs_of_every_length_go(spark):
     rng = random.Random(9)
     lines = [" ".join(rng.choices("abcdefgh", k=k)) for k in (1, 1, 2, 3, 4, 4, 5, 9, 11)]
@@ -330,3 +342,31 @@ def test_empty_tables_give_empty_results(none):
 def test_hashes_are_those_of_sha256_for_kept_bytes(documents):
     for r in repeated_text.remove_repeated_text(documents.limit(5)).collect():
         assert r.kept_sha256 == hashlib.sha256(r.kept).hexdigest()
+
+
+def test_small_languages_keep_their_words(spark):
+    large = [(i, " ".join(f"{a}{b}" for b in "abcdefghijklmnop"), "big") for i, a in enumerate("qrstuvwxyz" * 20)]
+    small = [(1000 + i, "öl öde über", "small") for i in range(3)]
+    model = language.fit(spark.createDataFrame(large + small, "doc_id bigint, text string, lang string"), vocabulary=5)
+    texts = ["über öl", "qa qb", "½ ² Ⅷ _ 12", "x² ÖL", "", None]
+    found = language.identify(spark.createDataFrame([(t,) for t in texts], "text string"), model).collect()
+    assert [r.lang_pred for r in found] == ["small", "big", "und", "small", "und", "und"]
+
+
+def test_chosen_features_give_the_model_that_all_features_give(spark):
+    # Made-up texts; the marked ones hold some of four invented insults.
+    rng = random.Random(2)
+    words = [f"word{i}" for i in range(200)]
+    rows = []
+    for i in range(600):
+        toxic = int(i % 5 == 0)
+        own = rng.choices(words, k=30) + (rng.sample(["zork", "blarg", "fnord", "quux"], rng.randint(1, 3)) if toxic else [])
+        rows.append((i, " ".join(own), toxic))
+    table = spark.createDataFrame(rows, "doc_id bigint, text string, toxic int")
+    model = toxicity.fit(table.drop("toxic"), table.select("doc_id", "toxic"))
+    every = toxicity.features(pd.Series([r[1] for r in rows]))
+    marked = np.array([r[2] for r in rows])
+    expected = toxicity.fit_severity(every, toxicity.graded(every, marked))
+    assert model.words.tolist() == expected.words.tolist() and len(model.words) >= 4
+    assert np.allclose(model.weights, expected.weights, atol=1e-6)
+    assert np.allclose(model.thresholds, expected.thresholds, atol=1e-6)

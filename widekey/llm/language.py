@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from widekey.plans.lineage import cut_lineage
@@ -25,14 +25,22 @@ SAMPLE = 4000
 #: N-gram lengths, longest first.  A word is padded with one space on each side.
 LENGTHS = (5, 4, 3, 2, 1)
 
-#: Words and n-grams kept of each length, most frequent first.
-VOCABULARY = 30_000
+#: Words and n-grams kept of each length and language, most frequent first.
+VOCABULARY = 10_000
 
 WORD = re.compile(r"[^\W\d_]+")
 
 UNKNOWN = "und"
 
 
+def words_of(text: str) -> Counter:
+    """How often each word of a text occurs; signs such as ½ and ² alone are no words."""
+    found = Counter(WORD.findall(text.lower()))
+    for word in [w for w in found if not w.isalpha() and not any(map(str.isalpha, w))]:
+        del found[word]
+    return found
+
+
 def grams(word: str, n: int) -> list[str]:
     """All character n-grams of a padded word."""
     padded = f" {word} "
@@ -78,7 +86,7 @@ class LanguageModel:
 
     def predict(self, texts: list[str | None]) -> list[tuple[str, float]]:
         """For each text the likeliest language and its share of the probability of all."""
-        counts = [Counter(WORD.findall((text or "").lower())) for text in texts]
+        counts = [words_of(text or "") for text in texts]
         index = {word: i for i, word in enumerate(set().union(*counts))}
         table = self.words(list(index))
         out = []
@@ -97,7 +105,8 @@ def fit(labelled: DataFrame, sample: int = SAMPLE, vocabulary: int = VOCABULARY)
     """Learn from ``doc_id``, ``text`` and ``lang``; rows without text or lang teach nothing.
 
     Spark counts words and n-grams over whole texts.  What reaches the driver is
-    bounded by ``vocabulary`` entries for each length.
+    bounded by ``vocabulary`` entries for each length and language, so a large language
+    leaves room for a small one.
     """
     labelled = labelled.where("text IS NOT NULL AND lang IS NOT NULL").select("doc_id", "text", "lang")
     share = sample / max(sample, labelled.count())
@@ -107,7 +116,7 @@ def fit(labelled: DataFrame, sample: int = SAMPLE, vocabulary: int = VOCABULARY)
         for batch in batches:
             found: dict[tuple[int, str], Counter] = defaultdict(Counter)
             for text, lang in zip(batch["text"], batch["lang"], strict=True):
-                found[0, lang].update(WORD.findall(text.lower()))
+                found[0, lang].update(words_of(text))
             for lang in {lang for _, lang in found}:
                 for word, times in found[0, lang].items():
                     for n in LENGTHS:
@@ -118,11 +127,13 @@ def fit(labelled: DataFrame, sample: int = SAMPLE, vocabulary: int = VOCABULARY)
 
     counts = labelled.select("text", "lang").mapInPandas(count, "n int, lang string, gram string, times bigint")
     counts = counts.groupBy("n", "gram", "lang").agg(F.sum("times").alias("times"))
+    place = F.row_number().over(Window.partitionBy("n", "lang").orderBy(F.desc("times"), "gram"))
     by_lang = F.map_from_entries(F.collect_list(F.struct("lang", "times"))).alias("by_lang")
-    counts = cut_lineage(counts.groupBy("n", "gram").agg(by_lang, F.sum("times").alias("times")))
+    counts = counts.withColumn("place", place).groupBy("n", "gram").agg(by_lang, F.min("place").alias("place"))
+    counts = cut_lineage(counts.where(F.col("place") <= vocabulary))
     levels: dict[int, dict[str, dict[str, int]]] = {}
     for n in (0, *LENGTHS):
-        top = counts.where(F.col("n") == n).orderBy(F.desc("times"), "gram").limit(vocabulary).toPandas()
+        top = counts.where(F.col("n") == n).select("gram", "by_lang").toPandas()
         levels[n] = {gram: dict(row) for gram, row in zip(top["gram"], top["by_lang"], strict=True)}
     return LanguageModel(levels)
 

@@ -25,13 +25,15 @@ from widekey.plans.lineage import cut_lineage
 #: A repeated run with fewer words is left alone: short lines recur by chance.
 LEAST_WORDS = 10
 
-#: Places are numbered document * LINES + line.
-LINES = 1 << 28
+#: What a blank line consists of.
+BLANK = " \t\r\v\f"
 
 
 def _ranked(runs: DataFrame, *key: str) -> DataFrame:
     """``place``, ``rank``, ``lines`` and ``words`` of the runs that share ``key`` with another."""
     shared = runs.groupBy(*key).agg(F.min("place").alias("rank"), F.max("place").alias("_last")).where("rank < _last")
+    # Spark splits a very common key in a join with a stored table, but not with a grouping.
+    shared = cut_lineage(shared)
     return cut_lineage(runs.join(shared, list(key)).select("place", "rank", "lines", "words"))
 
 
@@ -78,7 +80,7 @@ def _without(text: pd.Series, removed: pd.Series) -> pd.Series:
             continue
         gone, kept, after = set(numbers), [], False
         for i, line in enumerate(whole.split("\n")):
-            after = i in gone or (after and not line.strip())
+            after = i in gone or (after and not line.strip(BLANK))
             if not after:
                 kept.append(line)
         out.append("\n".join(kept))
@@ -96,7 +98,7 @@ def remove_repeated_lines(documents: DataFrame, least_words: int = LEAST_WORDS)
     """
     documents = documents.drop("n_lines", "n_removed").withColumn("_hash", F.xxhash64("text"))
     lines = F.transform(F.split("text", "\n"), lambda line, i: F.struct(i.alias("i"), line.alias("line")))
-    lines = F.filter(lines, lambda x: F.length(F.trim(x["line"])) > 0)
+    lines = F.filter(lines, lambda x: F.length(F.btrim(x["line"], F.lit(BLANK))) > 0)
     ids = documents.select("doc_id", "_hash").where("text IS NOT NULL").distinct()
     numbers = cut_lineage(global_row_number(ids, [F.col("doc_id").asc_nulls_last(), F.col("_hash")], "_document"))
     key = F.struct(F.coalesce("doc_id", F.lit(0)), F.col("doc_id").isNull(), "_hash")
@@ -108,22 +110,24 @@ def remove_repeated_lines(documents: DataFrame, least_words: int = LEAST_WORDS)
             F.col("x.i").alias("line"),
             F.xxhash64("x.line").alias("a"),
             F.xxhash64(F.lit(1), "x.line").alias("b"),
-            F.greatest(F.lit(1), F.regexp_count("x.line", F.lit(r"\S+"))).alias("words"),
+            F.regexp_count("x.line", F.lit(r"\S+")).alias("words"),
         )
         .join(numbers.select(key.alias("_key"), "_document"), "_key")
-        .select((F.col("_document") * LINES + F.col("n")).alias("place"), "line", "a", "b", "words")
-        # Repeated rows give every place twice.
-        .dropDuplicates(["place"])
+        # Repeated rows give every line twice.
+        .dropDuplicates(["_document", "n"])
     )
-    rows = cut_lineage(rows)
-    found = repeated_runs(rows.drop("line"), least_words)
+    rows = cut_lineage(rows.drop("_key"))
+    # Places are numbered document * width + line; no run reaches over the gap between two.
+    width = (rows.agg(F.max("n")).first()[0] or 0) + 2
+    rows = rows.withColumn("place", F.col("_document") * width + F.col("n"))
+    found = repeated_runs(rows.select("place", "a", "b", "words"), least_words)
     gone = found.select(
         F.explode(F.sequence("place", F.col("place") + F.col("lines") - 1)).alias("place")
     ).distinct()
     removed = (
-        rows.select("place", "line")
+        rows.select("place", "_document", "line")
         .join(gone, "place")
-        .groupBy(F.floor(F.col("place") / LINES).alias("_document"))
+        .groupBy("_document")
         .agg(F.collect_list("line").alias("_removed"))
         .join(numbers, "_document")
         .select(key.alias("_key"), "_removed")

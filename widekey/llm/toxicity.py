@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from widekey.llm.arrays import pieces, utf8, word_hashes
+from widekey.plans.lineage import cut_lineage
 
 #: Labelled documents that the model is fitted on, about, by hash of their id.
 SAMPLE = 12_000
@@ -31,6 +32,9 @@ LEAST_DOCUMENTS = 8
 #: Standard deviations by which a word must be more frequent in toxic texts than by chance.
 CLEAR = 6
 
+#: How many times as frequent in toxic texts as in clean ones a word is that marks severity.
+MARKS = 20
+
 #: Bytes of a word's beginning, which is a feature beside the word itself.
 STEM = 4
 
@@ -135,7 +139,7 @@ def graded(rows: list[np.ndarray], toxic: np.ndarray, grades: int = 3) -> np.nda
 
     A clean document has grade 0.  A toxic one has 1 to ``grades``: one more than
     the number of further words it has that mark toxicity, those which at least
-    ``LEAST_DOCUMENTS`` toxic documents have and which are 20 times as frequent in
+    ``LEAST_DOCUMENTS`` toxic documents have and which are ``MARKS`` times as frequent in
     toxic documents as in clean ones.
     """
     toxic = toxic.astype(bool)
@@ -146,7 +150,7 @@ def graded(rows: list[np.ndarray], toxic: np.ndarray, grades: int = 3) -> np.nda
     clean = np.concatenate([r for r, t in zip(rows, toxic, strict=True) if not t])
     flat, _ = _indices([clean], words)
     rate = (np.bincount(flat, minlength=len(words)) + 0.5) / (~toxic).sum()
-    marks = words[(counts >= LEAST_DOCUMENTS) & (counts / toxic.sum() >= 20 * rate)]
+    marks = words[(counts >= LEAST_DOCUMENTS) & (counts / toxic.sum() >= MARKS * rate)]
     _, at = _indices(rows, marks)
     return np.where(toxic, np.clip(np.diff(at), 1, grades), 0)
 
@@ -155,20 +159,37 @@ def fit(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Severi
     """Fit on about ``sample`` labelled documents, read whole.
 
     ``labels`` has ``doc_id`` and ``toxic``, 0 or 1; rows where either is null
-    teach nothing.  The driver receives word hashes, not texts.
+    teach nothing.  Spark counts in how many toxic and clean documents of the sample
+    each feature occurs.  The driver receives only those that ``fit_severity`` gives a
+    weight or ``graded`` takes for a mark.
     """
     labels = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     share = sample / max(sample, labels.count())
     labels = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)) < int(share * (1 << 40)))
 
-    @F.pandas_udf("binary")
-    def packed(texts: pd.Series) -> pd.Series:
-        return pd.Series([x.tobytes() for x in features(texts)])
+    @F.pandas_udf("array<bigint>")
+    def hashed(texts: pd.Series) -> pd.Series:
+        return pd.Series([x.view(np.int64) for x in features(texts)])
 
     # The sample is bounded, so it may be broadcast instead of moving the texts.
-    found = documents.select("doc_id", "text").join(F.broadcast(labels), "doc_id").select(packed("text").alias("words"), "toxic")
-    found = found.toPandas()
-    rows = [np.frombuffer(x, np.uint64) for x in found["words"]]
+    known = documents.select("doc_id", "text").join(F.broadcast(labels), "doc_id")
+    known = cut_lineage(known.select(F.monotonically_increasing_id().alias("row"), "toxic", hashed("text").alias("words")))
+    total = known.agg(F.count(F.lit(1)).alias("all"), F.coalesce(F.sum("toxic"), F.lit(0)).alias("toxic")).first()
+    chance = total.toxic / max(total["all"], 1)
+    words = known.select("row", "toxic", F.explode("words").alias("word"))
+    every, toxic = F.col("every"), F.col("toxic")
+    weighty = toxic - every * chance >= CLEAR * F.sqrt(every * chance * (1 - chance))
+    marks = toxic * (total["all"] - total.toxic) >= MARKS * total.toxic * (every - toxic + 0.5)
+    chosen = (
+        words.groupBy("word")
+        .agg(F.count(F.lit(1)).alias("every"), F.sum("toxic").alias("toxic"))
+        .where((every >= LEAST_DOCUMENTS) & (weighty | marks))
+        .select("word")
+    )
+    kept = words.join(chosen, "word").groupBy("row").agg(F.sort_array(F.collect_list("word")).alias("words"))
+    found = known.select("row", "toxic").join(kept, "row", "left").orderBy("row").toPandas()
+    none = np.zeros(0, np.int64)
+    rows = [np.asarray(none if x is None else x, np.int64).view(np.uint64) for x in found["words"]]
     return fit_severity(rows, graded(rows, found["toxic"].to_numpy(dtype=int)))
 
 
