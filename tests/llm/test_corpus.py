@@ -26,7 +26,7 @@ from widekey.llm import (
     warc,
 )
 from widekey.llm.arrays import utf8, word_hashes
-from widekey.llm.repeats import Frequent, frequent_hashes, repeated_hashes
+from widekey.llm.repeats import frequency
 
 SCHEMA = "doc_id bigint, text string, source string, hash int"
 
@@ -125,7 +125,14 @@ def test_similar_groups_match_all_pairs(documents, rows, tile, monkeypatch):
     assert sorted(_id(r.doc_id) for r in left.collect()) == sorted({l for i, _, l in expected if i not in wordless} | wordless)
 
 
-def test_linked_sets_share_a_part_whatever_is_frequent():
+class Levels:
+    """Made-up frequency levels of hashes."""
+
+    def level(self, hashes):
+        return (hashes % np.uint64(5) + np.uint64(1)).astype(np.uint8)
+
+
+def test_linked_sets_share_a_rare_shingle():
     rng = np.random.default_rng(4)
     for size in (1, 2, 4, 7, 13, 40, 200, 900):
         for _ in range(60):
@@ -133,12 +140,11 @@ def test_linked_sets_share_a_part_whatever_is_frequent():
             b = np.unique(np.append(a[rng.random(len(a)) > 0.08], rng.integers(0, 1 << 63, size // 25, dtype=np.uint64)))
             both = len(np.intersect1d(a, b))
             if len(b) and 100 * both >= 85 * (len(a) + len(b) - both):
-                frequent = a[rng.random(len(a)) < rng.choice([0, 0.5, 1])]
-                keys = [set_join.part_keys(x, 85, Frequent(frequent >> np.uint64(20))) for x in (a, b)]
+                keys = [set_join.part_keys(x, 85, Levels()) for x in (a, b)]
                 assert len(np.intersect1d(*keys))
 
 
-def test_frequent_and_repeated_shingles_are_found_in_all_documents(spark):
+def test_shingles_are_counted_in_all_documents(spark):
     words = [f"w{i}" for i in range(60)]
     rows = [(i, " ".join(words[: i + 1])) for i in range(60)]
     documents = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(7)
@@ -147,12 +153,9 @@ def test_frequent_and_repeated_shingles_are_found_in_all_documents(spark):
     def hashes(texts):
         return word_hashes(*utf8(texts))[0]
 
-    found = frequent_hashes(documents, hashes, 15, 1000)
-    assert found.has(every).tolist() == [True] * 46 + [False] * 14
-    assert frequent_hashes(documents, hashes, 15, 20).has(every).sum() == 20
-    # The last word occurs once.
-    assert repeated_hashes(documents, hashes).has(every).tolist() == [True] * 59 + [False]
-    assert not repeated_hashes(documents.where("false"), hashes).has(every).any()
+    expected = [int(np.log2(60 - i)) for i in range(60)]
+    assert frequency(documents, hashes).level(every).tolist() == expected
+    assert not frequency(documents.where("false"), hashes).level(every).any()
 
 
 def test_later_copies_of_line_runs_go(spark):

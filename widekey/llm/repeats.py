@@ -1,9 +1,8 @@
-"""Finding hashes that many rows share, without moving each hash with its row.
+"""How frequent hashes are, without moving each hash with its row.
 
 Tasks send only the first 44 bits of each hash, dealt by the first 12 of these, so a
-hash costs 4 bytes.  What comes back has a fixed size: a list of the most frequent
-hashes, or a bitmap of those that occur again.  Either only steers later work: two
-hashes that begin alike count as one, which does no harm.
+hash costs 4 bytes.  What comes back is a table of fixed size.  It only steers later
+work, so it does no harm that hashes with the same first bits count as one.
 """
 
 from __future__ import annotations
@@ -15,7 +14,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from widekey.llm.arrays import pieces
 from widekey.llm.rows import runs
@@ -23,8 +21,8 @@ from widekey.llm.rows import runs
 #: Hashes that a task sorts at a time.
 PORTION = 2_000_000
 
-#: Bits of the bitmap of repeated hashes: 32 MiB.  A fuller bitmap lets more rows pass.
-BITMAP = 28
+#: First bits of a hash that give its place in the table of levels: 32 MiB.
+PLACES = 25
 
 #: Gives the hashes of a column of texts, each as often as it should count.
 Hashes = Callable[[pa.Array], np.ndarray]
@@ -66,56 +64,33 @@ def _totals(rows: pa.Table, least: int) -> tuple[np.ndarray, np.ndarray]:
     return found[times >= least].astype(np.uint64) | span, times[times >= least]
 
 
-class Frequent:
-    """The hashes that most rows have."""
+class Frequency:
+    """About how many rows have a hash: 0 for one row, else the logarithm to base 2.
 
-    def __init__(self, names: np.ndarray):
-        self.names = np.sort(names)
+    Never too low, but a few hashes take the level of another one.
+    """
 
-    def has(self, hashes: np.ndarray) -> np.ndarray:
-        if not len(self.names):
-            return np.zeros(len(hashes), bool)
-        names = _names(hashes)
-        return self.names[np.minimum(np.searchsorted(self.names, names), len(self.names) - 1)] == names
+    def __init__(self, levels: np.ndarray):
+        self.levels = levels
 
+    def level(self, hashes: np.ndarray) -> np.ndarray:
+        return self.levels[(hashes >> np.uint64(64 - PLACES)).astype(np.int64)]
 
-def frequent_hashes(documents: DataFrame, hashes: Hashes, least: int, most: int) -> Frequent:
-    """The ``most`` most frequent hashes of all texts, of those that occur ``least`` times."""
 
-    def add(rows: pa.Table) -> Iterator[pa.RecordBatch]:
-        found, times = _totals(rows, least)
-        yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(times)], ["name", "times"])
-
-    totals = _counted(documents, hashes).mapInArrow(lambda batches: runs(batches, ["span"], add), "name bigint, times bigint")
-    top = totals.orderBy(F.desc("times"), "name").limit(most).select("name").toPandas()
-    return Frequent(top["name"].to_numpy(np.int64).view(np.uint64))
-
-
-class Repeated:
-    """The hashes that occur more than once, and a few others by chance."""
-
-    def __init__(self, bitmap: np.ndarray):
-        self.bitmap = bitmap
-
-    def has(self, hashes: np.ndarray) -> np.ndarray:
-        bit = hashes >> np.uint64(64 - BITMAP)
-        return (self.bitmap[(bit >> np.uint64(3)).astype(np.int64)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 > 0
-
-
-def repeated_hashes(documents: DataFrame, hashes: Hashes) -> Repeated:
-    """A bitmap of the hashes of all texts that occur more than once."""
-    width = 1 << BITMAP - 12
+def frequency(documents: DataFrame, hashes: Hashes) -> Frequency:
+    """The frequency levels of the hashes of all texts."""
+    width = 1 << PLACES - 12
 
     def mark(rows: pa.Table) -> Iterator[pa.RecordBatch]:
-        found, _ = _totals(rows, 2)
-        bits = np.zeros(width, bool)
-        bits[((found >> np.uint64(44 - BITMAP)) % np.uint64(width)).astype(np.int64)] = True
+        found, times = _totals(rows, 2)
+        levels = np.zeros(width, np.uint8)
+        place = ((found >> np.uint64(44 - PLACES)) % np.uint64(width)).astype(np.int64)
+        np.maximum.at(levels, place, np.log2(times).astype(np.uint8))
         if len(found):
-            packed = np.packbits(bits, bitorder="little").tobytes()
-            yield pa.RecordBatch.from_arrays([rows["span"][:1].combine_chunks(), pa.array([packed])], ["span", "bits"])
-
-    marked = _counted(documents, hashes).mapInArrow(lambda batches: runs(batches, ["span"], mark), "span int, bits binary")
-    bitmap = np.zeros((1 << 12, width // 8), np.uint8)
-    for span, bits in marked.toLocalIterator():
-        bitmap[span] = np.frombuffer(bits, np.uint8)
-    return Repeated(bitmap.reshape(-1))
+            yield pa.RecordBatch.from_arrays([rows["span"][:1].combine_chunks(), pa.array([levels.tobytes()])], ["span", "levels"])
+
+    marked = _counted(documents, hashes).mapInArrow(lambda batches: runs(batches, ["span"], mark), "span int, levels binary")
+    levels = np.zeros((1 << 12, width), np.uint8)
+    for span, own in marked.toLocalIterator():
+        levels[span] = np.frombuffer(own, np.uint8)
+    return Frequency(levels.reshape(-1))

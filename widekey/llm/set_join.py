@@ -2,11 +2,11 @@
 
 Texts with equal shingle sets are one class, and only classes are compared.
 
-*Blocking.*  Sets with Jaccard similarity t differ in few shingles: in at most
-(1 - t) / (1 + t) of their joint size.  If that allows k differences, shingles
-dealt by hash to k + 1 parts leave at least one part equal.  So classes that link
-share a part of the same number, and nothing is lost.  Classes connected by equal
-parts form a block.
+*Blocking.*  A set that links with another has at least ``percent`` of its shingles in
+common with it.  So if all shingles are ordered from rare to frequent, linked sets share
+one of the first that make up the rest, and one more.  Only these are compared between
+tasks.  A text with enough shingles of its own ties with nothing, whatever passages it
+shares.  Classes connected by such shingles form a block.
 
 *Joining.*  The classes of a block are the leaves of a signature tree.  A node has
 the OR of its sets' bitmaps, and the range of their sizes.  A walk over pairs of
@@ -18,7 +18,6 @@ cut into tiles, and each pair of tiles is a task of its own.
 from __future__ import annotations
 
 import itertools
-import math
 from collections.abc import Iterator
 from hashlib import blake2b
 
@@ -27,8 +26,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from widekey.llm.arrays import mix, pieces, shingles, utf8, word_hashes
-from widekey.llm.repeats import PORTION, Frequent, frequent_hashes, repeated_hashes
+from widekey.llm.arrays import pieces, shingles, utf8, word_hashes
+from widekey.llm.repeats import PORTION, Frequency, frequency
 from widekey.llm.rows import runs
 from widekey.operators.components import connected_components
 from widekey.plans.lineage import cut_lineage
@@ -39,12 +38,6 @@ TILE = 4 << 20
 #: Children of a tree node.
 FAN = 16
 
-#: The most frequent shingles set aside.
-FREQUENT = 500_000
-
-#: Documents that have a frequent shingle, at least.
-OFTEN = 15
-
 
 def shingle_sets(texts: pa.Array, n: int) -> list[np.ndarray]:
     """The sorted shingle hashes of each text; none for a text without words."""
@@ -57,49 +50,17 @@ def class_id(own: np.ndarray) -> int:
     return int.from_bytes(blake2b(own.tobytes(), digest_size=8).digest(), "little") >> 1
 
 
-def _parts(own: np.ndarray, level: int, parts: int) -> tuple[np.ndarray, np.ndarray]:
-    """Names and sizes of a set's parts."""
-    place = (mix(own + np.uint64(level)) % np.uint64(parts)).astype(np.int64)
-    sums = np.zeros(parts, np.uint64)
-    np.add.at(sums, place, mix(own))
-    names = mix(sums + np.arange(parts, dtype=np.uint64) + np.uint64((level + 1) << 40))
-    return names, np.bincount(place, minlength=parts)
-
-
-def part_keys(own: np.ndarray, percent: int, frequent: Frequent) -> np.ndarray:
-    """Hashes of a set's parts; two linked sets have at least one in common.
+def part_keys(own: np.ndarray, percent: int, frequencies: Frequency) -> np.ndarray:
+    """The rarest shingles of a set, as many as can be missing from a linked set and one
+    more.  Two linked sets have at least one of them in common.
 
-    Sizes fall into levels whose bounds grow by 1 / t**2.  The larger set of a pair
-    decides the number of parts, so a set near the top of its level is also cut as
-    the level above requires.
-
-    There are more parts than needed, so linked sets have at least ``equal`` parts in
-    common.  The largest of these is no smaller than the ``equal``-th smallest part of
-    either set.  So all parts below that size are passed over: small and empty parts
-    tie unlike sets together.
-
-    Parts are first made without ``frequent`` shingles, which only takes
-    differences away, and need two shingles.  If the common ones may all be smaller,
-    then both sets see that, and both give parts of all their shingles too.
+    Shingles are ordered by frequency level, then by hash, in the same way for all sets.
+    Those that no other row has are left out, as they tie nothing.
     """
-    t = percent / 100
-    growth = 1 / t**2 if t < 1 else 2.0
-    own_level = int(math.log(len(own)) / math.log(growth) + 1e-9)
-    rare = own[~frequent.has(own)]
-    keys = []
-    for level in (own_level, own_level + 1):
-        if level > own_level and len(own) < t * growth**level - 1:
-            break
-        # At most 2 * larger * (1 - t) / (1 + t) shingles differ.
-        differ = int(2 * growth ** (level + 1) * (1 - t) / (1 + t) + 1e-9)
-        equal = 1 + (1 + differ // 6 if differ else 0)
-        names, sizes = _parts(rare, level, differ + equal)
-        least = np.partition(sizes, equal - 1)[equal - 1]
-        keys.append(names[sizes >= max(least, 2)])
-        if least < 2:
-            names, sizes = _parts(own, level, differ + equal)
-            keys.append(mix(names[sizes >= np.partition(sizes, equal - 1)[equal - 1]]))
-    return np.concatenate(keys)
+    level = frequencies.level(own)
+    missing = len(own) - -(-percent * len(own) // 100)
+    rarest = np.lexsort((own, level))[: missing + 1]
+    return own[rarest[level[rarest] > 0]]
 
 
 def _tree(sets: list[np.ndarray]) -> list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
@@ -166,27 +127,20 @@ def join_sets(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
 
 def _scan(documents: DataFrame, n: int, percent: int) -> DataFrame:
     """``doc_id``, ``hash`` of the text, ``n_shingles``, ``size`` in bytes, ``class`` (null
-    without words) and ``parts`` of each row.  Parts that only one row has are left out."""
-    context = documents.sparkSession.sparkContext
+    without words) and ``parts`` of each row, the shingles that tie it to others."""
     none = np.zeros(0, np.uint64)
-    frequent = context.broadcast(
-        frequent_hashes(documents, lambda texts: np.concatenate([none, *shingle_sets(texts, n)]), OFTEN, FREQUENT)
+    frequencies = documents.sparkSession.sparkContext.broadcast(
+        frequency(documents, lambda texts: np.concatenate([none, *shingle_sets(texts, n)]))
     )
 
-    def described(texts: pa.Array) -> tuple[list[np.ndarray], list[int | None], list[np.ndarray]]:
-        sets = shingle_sets(texts, n)
-        classes = [class_id(x) if len(x) else None for x in sets]
-        # Of equal sets in a batch one gives the parts.
-        first = {c: i for i, c in reversed(list(enumerate(classes)))}
-        own = [len(x) > 0 and first[c] == i for i, (c, x) in enumerate(zip(classes, sets, strict=True))]
-        return sets, classes, [part_keys(x, percent, frequent.value) if o else none for x, o in zip(sets, own, strict=True)]
-
-    repeated = context.broadcast(repeated_hashes(documents, lambda texts: np.concatenate([none, *described(texts)[2]])))
-
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches):
-            sets, classes, keys = described(batch.column("text"))
-            keys = [x[repeated.value.has(x)] for x in keys]
+            sets = shingle_sets(batch.column("text"), n)
+            classes = [class_id(x) if len(x) else None for x in sets]
+            # Of equal sets in a batch one gives the parts.
+            first = {c: i for i, c in reversed(list(enumerate(classes)))}
+            own = [len(x) > 0 and first[c] == i for i, (c, x) in enumerate(zip(classes, sets, strict=True))]
+            keys = [part_keys(x, percent, frequencies.value) if o else none for x, o in zip(sets, own, strict=True)]
             ends = np.cumsum([0, *map(len, keys)]).astype(np.int32)
             columns = {
                 "doc_id": batch.column("doc_id"),
