@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from widekey.llm.arrays import _BYTE, _tables, mix, pieces, utf8
+from widekey.llm.repeats import frequency
 from widekey.llm.rows import runs
 from widekey.plans.lineage import cut_lineage
 
@@ -114,7 +115,16 @@ def _packed(documents: DataFrame) -> DataFrame:
     return documents.select("doc_id", "text").mapInArrow(pack, "doc_id bigint, id bigint, tag bigint, text binary")
 
 
+def _cores(texts: pa.Array) -> np.ndarray:
+    """The hashes of all anchors of some texts."""
+    data, at = utf8(texts)
+    return np.concatenate([np.zeros(0, np.uint64), *[anchors(data[a:b])[1] for a, b in zip(at[:-1], at[1:], strict=True)]])
+
+
 def _anchor_table(documents: DataFrame) -> DataFrame:
+    """The anchors of all texts, without most of those that occur only once."""
+    frequencies = documents.sparkSession.sparkContext.broadcast(frequency(documents, _cores))
+
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, limit=1 << 20):
             data, at = utf8(batch.column("text"))
@@ -126,6 +136,8 @@ def _anchor_table(documents: DataFrame) -> DataFrame:
                     found.append((core, around, np.full(len(place), ids[i]), place + _tag(data[a:b]) * PLACES))
             if found:
                 core, around, owner, place = (np.concatenate(x) for x in zip(*found, strict=True))
+                again = frequencies.value.level(core) > 0
+                core, around, owner, place = (x[again] for x in (core, around, owner, place))
                 columns = [core.view(np.int64), around.view(np.int64), owner, place]
                 yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), ["core", "around", "id", "place"])
 
