@@ -13,6 +13,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame
 
 from widekey.llm.arrays import pieces
@@ -73,6 +74,13 @@ class Frequency:
     def __init__(self, levels: np.ndarray):
         self.levels = levels
 
+    def __getstate__(self) -> bytes:
+        # Few places are taken in a small corpus, so what is sent to the tasks shrinks.
+        return zstandard.compress(self.levels.tobytes(), 1)
+
+    def __setstate__(self, packed: bytes) -> None:
+        self.levels = np.frombuffer(zstandard.decompress(packed), np.uint8)
+
     def level(self, hashes: np.ndarray) -> np.ndarray:
         return self.levels[(hashes >> np.uint64(64 - PLACES)).astype(np.int64)]
 
