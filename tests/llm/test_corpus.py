@@ -270,6 +270,52 @@ def test_mix_reaches_its_targets_and_repeats_itself(spark):
     assert mixing.mix_sources(table.limit(0)).isEmpty()
 
 
+def test_revisits_match_a_plain_count(spark, tmp_path):
+    # Made up: a payload that every third page shares, repeated ids and rows, nulls.
+    pages = [(i % 90, f"http://h{i % 7}.example/{i % 11}", "shared" if i % 3 == 0 else f"page {i % 40}") for i in range(300)]
+    pages += [(None, None, "shared"), (None, None, "only without id"), (4, None, None), (900, "http://a.example/", "")]
+    pages += pages[:5]
+    first = {}
+    for page, _, html in pages:
+        known = first.get(html or "")
+        first[html or ""] = page if known is None else min(known, known if page is None else page)
+    expected = []
+    for page, url, html in pages:
+        size, least = len(html or ""), first[html or ""]
+        revisit = size >= 6 and page != least
+        expected.append((page, url, size, "revisit" if revisit else "response", least if revisit else None))
+    store = f"file://{tmp_path}/store"
+    table = spark.createDataFrame(pages, "page_id bigint, url string, html string")
+    found = warc.read_archives(warc.write_archives(table, store, least_bytes=6), store)
+    found = found.select("page_id", "url", "payload_bytes", "record_type", "refers_to").collect()
+    assert sorted(map(tuple, found), key=repr) == sorted(expected, key=repr)
+
+
+def test_archives_of_an_empty_table_are_empty(spark, tmp_path):
+    store = f"file://{tmp_path}/store"
+    pages = spark.createDataFrame([], "page_id bigint, url string, html string")
+    assert warc.read_archives(warc.write_archives(pages, store), store).count() == 0
+
+
+def test_texts_are_compared_as_their_fingerprints_are(spark, rows):
+    texts = [row[1] for row in rows] + ["", None, "x" * (5 << 20)]
+    pairs = spark.createDataFrame(list(zip(range(99), texts, texts[1:] + texts[:1])), "id int, text string, b string")
+    # A column with a name that the result uses is replaced.
+    found = fingerprints.compare_texts(pairs.withColumn("b_likeness", F.lit("old")), "b")
+    assert found.columns == ["id", "text_fingerprint", "b_fingerprint", "b_likeness"]
+    a, b = fingerprints.fingerprint(F.col("text")), fingerprints.fingerprint(F.col("b"))
+    expected = pairs.select("id", a.alias("a"), b.alias("b")).withColumn("alike", fingerprints.likeness(F.col("a"), F.col("b")))
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, expected.collect()))
+    assert fingerprints.compare_texts(pairs.limit(0), "b").count() == 0
+
+
+def test_fingerprints_do_not_depend_on_the_texts_beside(rows):
+    texts = [(row[1] or "").encode() for row in rows] + [b"abcdef", b"x", b"abcdef"]
+    together = fingerprints.text_sketches(pa.array(texts))
+    alone = [fingerprints.text_sketches(pa.array([text]))[0] for text in texts]
+    assert (together == np.array(alone)).all()
+
+
 def test_fingerprints_follow_shared_text(spark, documents):
     rng = random.Random(5)
     text = "".join(rng.choices("abcdefgh ", k=6000))

@@ -16,11 +16,11 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType
 
-from widekey.llm.arrays import mix, utf8
+from widekey.llm.arrays import mix, pieces, utf8
 
 #: Parsing levels; the names of the last one describe the text.  Phrases grow
 #: about threefold a level, to some 25 bytes at level 3.
@@ -69,8 +69,11 @@ def parse(names: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
     starts = np.flatnonzero(first)
     for _ in range(4):
         labels = _toss(labels, starts)
-    cut = first.copy()
-    cut[1:-1] |= (labels[1:-1] > labels[:-2]) & (labels[1:-1] >= labels[2:])
+    cut = np.zeros(len(names), bool)
+    cut[1:-1] = (labels[1:-1] > labels[:-2]) & (labels[1:-1] >= labels[2:])
+    # A text's last name has no right neighbour; the next text must not decide.
+    cut[starts[1:] - 1] = False
+    cut[starts] = True
     at = np.flatnonzero(cut)
     length = np.diff(at, append=len(names))
     place = np.arange(len(names)) - np.repeat(at, length)
@@ -94,17 +97,31 @@ def sketches(data: np.ndarray, offsets: np.ndarray, levels: int = LEVELS) -> np.
     return out
 
 
+def text_sketches(texts: pa.Array) -> np.ndarray:
+    """The sketch of each text, parsed ``SLICE`` bytes at a time."""
+    data, offsets = utf8(texts)
+    out, start = np.zeros((len(texts), SLOTS), np.uint8), 0
+    while start < len(texts):
+        stop = max(start + 1, int(np.searchsorted(offsets, offsets[start] + SLICE, "right")) - 1)
+        part = data[offsets[start] : offsets[stop]]
+        out[start:stop] = sketches(part, offsets[start : stop + 1] - offsets[start])
+        start = stop
+    return out
+
+
+def _digits(rows: np.ndarray) -> list[str]:
+    return [row.tobytes().hex() for row in rows]
+
+
+def _alike(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    # One in 256 unlike slots agree by chance.
+    return np.clip(((a == b).mean(axis=1) - 1 / 256) / (1 - 1 / 256), 0, 1)
+
+
 @F.pandas_udf(StringType())
 def _fingerprint(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
     for texts in batches:
-        data, offsets = utf8(pa.array(texts, pa.large_binary(), from_pandas=True))
-        found, start = [], 0
-        while start < len(texts):
-            stop = max(start + 1, int(np.searchsorted(offsets, offsets[start] + SLICE, "right")) - 1)
-            part = data[offsets[start] : offsets[stop]]
-            found += [row.tobytes().hex() for row in sketches(part, offsets[start : stop + 1] - offsets[start])]
-            start = stop
-        yield pd.Series(found, dtype=object)
+        yield pd.Series(_digits(text_sketches(pa.array(texts, pa.large_binary(), from_pandas=True))), dtype=object)
 
 
 def fingerprint(text: Column) -> Column:
@@ -118,12 +135,34 @@ def fingerprint(text: Column) -> Column:
 
 @F.pandas_udf(DoubleType())
 def _likeness(a: pd.Series, b: pd.Series) -> pd.Series:
-    rows = [np.frombuffer(bytes.fromhex("".join(x)), np.uint8).reshape(len(x), SLOTS) for x in (a, b)]
-    same = (rows[0] == rows[1]).mean(axis=1)
-    # One in 256 unlike slots agree by chance.
-    return pd.Series(np.clip((same - 1 / 256) / (1 - 1 / 256), 0, 1))
+    return pd.Series(_alike(*(np.frombuffer(bytes.fromhex("".join(x)), np.uint8).reshape(len(x), SLOTS) for x in (a, b))))
 
 
 def likeness(a: Column, b: Column) -> Column:
     """Estimated Jaccard similarity, 0 to 1, of two fingerprints' phrase sets."""
     return _likeness(a, b)
+
+
+def compare_texts(rows: DataFrame, *others: str) -> DataFrame:
+    """Compare the column ``text`` with the text columns ``others`` of the same row.
+
+    Each text column ``c`` is replaced by ``c_fingerprint``, and each of ``others``
+    also gives ``c_likeness``, as ``fingerprint`` and ``likeness`` do.  One Python
+    pass makes them all.  Null texts count as empty; further columns stay, but for
+    those with the new names, which are replaced.
+    """
+    made = [f"{c}_fingerprint" for c in ("text", *others)] + [f"{c}_likeness" for c in others]
+    rows = rows.drop(*made)
+    kept = [c for c in rows.columns if c not in ("text", *others)]
+    schema = rows.select(*kept).schema
+    for name in made:
+        schema = schema.add(name, DoubleType() if name.endswith("_likeness") else StringType())
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for batch in pieces(iter([whole])):
+                found = [text_sketches(batch.column(c)) for c in ("text", *others)]
+                new = [pa.array(_digits(x), pa.string()) for x in found] + [pa.array(_alike(found[0], x)) for x in found[1:]]
+                yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), *new], [*kept, *made])
+
+    return rows.mapInArrow(compare, schema)

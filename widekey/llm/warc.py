@@ -108,6 +108,39 @@ def decode_record(member: bytes) -> dict:
     }
 
 
+def _revisits(captures: DataFrame, ways: int = 64) -> DataFrame:
+    """The captures (_key, page_id, _same) that repeat one with a smaller page_id,
+    and the smallest in ``refers_to``.
+
+    A payload's captures are dealt to ``ways`` groups, so that one that very many
+    pages share is not gathered in one task.
+    """
+    dealt = captures.withColumn("_way", F.pmod(F.xxhash64("_key", "page_id"), F.lit(ways)))
+    groups = dealt.groupBy("_same", "_way").agg(F.min("page_id").alias("_first"), F.count("*").alias("_n"))
+    first = (
+        groups.groupBy("_same")
+        .agg(F.min("_first").alias("refers_to"), F.sum("_n").alias("_n"), F.collect_list("_way").alias("_ways"))
+        .where("_n > 1 and refers_to is not null")
+        .select("_same", "refers_to", F.explode("_ways").alias("_way"))
+    )
+    found = dealt.join(first, ["_same", "_way"])
+    return found.where(~F.col("page_id").eqNullSafe(F.col("refers_to"))).select("_key", "page_id", "_same", "refers_to")
+
+
+def _with_types(rows: Iterator[dict]) -> Iterator[dict]:
+    """The captures of sorted rows; a row without payload says what those with the
+    same place and payload after it refer to."""
+    decided, refers_to = None, None
+    for row in rows:
+        place = row["_key"], row["page_id"], row["_same"]
+        if row["payload"] is None:
+            decided, refers_to = place, row["refers_to"]
+        elif place == decided:
+            yield row | {"record_type": "revisit", "refers_to": refers_to}
+        else:
+            yield row | {"record_type": "response"}
+
+
 def write_archives(pages: DataFrame, store: str, date: str = "1970-01-01T00:00:00Z", least_bytes: int = 0) -> DataFrame:
     """Archive ``pages`` (page_id, url, html) in the folder ``store``; returns the manifest.
 
@@ -119,20 +152,19 @@ def write_archives(pages: DataFrame, store: str, date: str = "1970-01-01T00:00:0
     """
     captures = pages.select(
         "page_id", "url", _sort_key("url").alias("_key"), F.coalesce("html", F.lit("")).cast("binary").alias("payload")
-    ).withColumn("_same", F.sha2("payload", 256))
-    first = captures.groupBy("_same").agg(F.min("page_id").alias("_first"))
-    revisit = ~F.col("page_id").eqNullSafe(F.col("_first")) & (F.length("payload") >= least_bytes)
+    ).withColumn("_same", F.unhex(F.sha2("payload", 256)))
+    place = ["_key", "page_id", "_same"]
+    # Payloads move once, to their archive.  What a revisit refers to is found from
+    # narrow rows and sent there too, where it sorts right before its capture.
     ordered = (
-        captures.join(first, "_same")
-        .withColumn("record_type", F.when(revisit, "revisit").otherwise("response"))
-        .withColumn("refers_to", F.when(revisit, F.col("_first")))
-        .select("_key", "page_id", "url", "record_type", "refers_to", "payload")
-        .repartitionByRange("_key", "page_id")
-        .sortWithinPartitions("_key", "page_id")
+        captures.withColumn("refers_to", F.lit(None).cast("bigint"))
+        .unionByName(_revisits(captures.where(F.length("payload") >= least_bytes).select(*place)), allowMissingColumns=True)
+        .repartitionByRange(*place)
+        .sortWithinPartitions(*place, F.col("payload").isNotNull())
     )
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for part in _slices(batch) for row in part.to_pylist())
+        rows = _with_types(row for batch in batches for part in _slices(batch) for row in part.to_pylist())
         row = next(rows, None)
         if row is None:
             return
