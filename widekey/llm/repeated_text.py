@@ -43,6 +43,9 @@ SEGMENT = 1 << 19
 #: more frequent anchors are dealt out by their own hash instead.
 GROUP = 20_000
 
+#: Groups that the anchors of one very frequent hash are dealt to.
+WAYS = 64
+
 #: Null ids come after all others.
 LAST = (1 << 63) - 1
 
@@ -121,9 +124,13 @@ def _cores(texts: pa.Array) -> np.ndarray:
     return np.concatenate([np.zeros(0, np.uint64), *[anchors(data[a:b])[1] for a, b in zip(at[:-1], at[1:], strict=True)]])
 
 
-def _anchor_table(documents: DataFrame) -> DataFrame:
-    """The anchors of all texts, without most of those that occur only once."""
+def _anchor_table(documents: DataFrame, group: int) -> DataFrame:
+    """The anchors of all texts, without most of those that occur only once.
+
+    ``way`` is 0, or one of ``WAYS`` groups where more than about ``group`` anchors have the hash.
+    """
     frequencies = documents.sparkSession.sparkContext.broadcast(frequency(documents, _cores))
+    hot = np.log2(group)
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, limit=1 << 20):
@@ -136,12 +143,15 @@ def _anchor_table(documents: DataFrame) -> DataFrame:
                     found.append((core, around, np.full(len(place), ids[i]), place + _tag(data[a:b]) * PLACES))
             if found:
                 core, around, owner, place = (np.concatenate(x) for x in zip(*found, strict=True))
-                again = frequencies.value.level(core) > 0
-                core, around, owner, place = (x[again] for x in (core, around, owner, place))
-                columns = [core.view(np.int64), around.view(np.int64), owner, place]
-                yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), ["core", "around", "id", "place"])
+                level = frequencies.value.level(core)
+                core, around, owner, place, level = (x[level > 0] for x in (core, around, owner, place, level))
+                way = 1 + mix(owner.astype(np.uint64) ^ mix(place.astype(np.uint64))) % np.uint64(WAYS)
+                way = np.where(level >= hot, way, 0).astype(np.int8)
+                columns = [core.view(np.int64), around.view(np.int64), owner, place, way]
+                yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), ["core", "around", "id", "place", "way"])
 
-    return documents.select("doc_id", "text").mapInArrow(find, "core bigint, around bigint, id bigint, place bigint")
+    schema = "core bigint, around bigint, id bigint, place bigint, way tinyint"
+    return documents.select("doc_id", "text").mapInArrow(find, schema)
 
 
 def repeated_strings(ids: np.ndarray, places: np.ndarray, cores: np.ndarray, around: list[bytes], left: np.ndarray):
@@ -186,13 +196,20 @@ def _marks(table: DataFrame) -> DataFrame:
     """Of all anchors those repeated with their whole surroundings (``open`` is false),
     and the first with its surroundings if its core has others (``open``)."""
     start = F.col("place") % PLACES
-    core, around = Window.partitionBy("core"), Window.partitionBy("core", "around").orderBy("id", start)
+    core, around = Window.partitionBy("core", "way"), Window.partitionBy("core", "way", "around").orderBy("id", start)
     first = F.first(F.struct("id", start.alias("start"))).over(around)
     several = F.min("around").over(core) != F.max("around").over(core)
     # A repeated row brings the first anchor again; it is no copy of itself.
     is_first = (F.col("first.id") == F.col("id")) & (F.col("first.start") == start)
     found = table.withColumn("first", first).withColumn("several", several).withColumn("open", is_first)
-    return found.where("several OR NOT open").select("core", "id", "place", "open")
+    # Where a hash was dealt to several ways, each has a first; these few are compared below.
+    claim = F.when(F.col("open") & (F.col("way") > 0), F.col("around")).alias("claim")
+    marks = cut_lineage(found.where("several OR way > 0 OR NOT open").select("core", "id", "place", "open", claim))
+    claims = marks.where("claim IS NOT NULL")
+    place = F.struct("id", start.alias("start"))
+    first = claims.groupBy("core", "claim").agg(F.min(place).alias("first"))
+    settled = claims.join(first, ["core", "claim"]).select("core", "id", "place", (place == F.col("first")).alias("open"))
+    return marks.where("claim IS NULL").drop("claim").union(settled)
 
 
 def _surroundings(texts: DataFrame, opened: DataFrame) -> DataFrame:
@@ -257,7 +274,7 @@ def _compare_hot(around: DataFrame) -> DataFrame:
 
 def repeated_spans(documents: DataFrame, texts: DataFrame, group: int = GROUP) -> DataFrame:
     """``id``, ``start`` and ``stop`` (places) of stretches that cover all repeated strings."""
-    marks = cut_lineage(_marks(_anchor_table(documents)))
+    marks = _marks(_anchor_table(documents, group))
     reach = marks.where("NOT open").select("id", "place")
     opened = marks.where("open")
     hot = opened.groupBy("core").count().where(F.col("count") > group).select("core", F.lit(True).alias("hot"))
