@@ -6,8 +6,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The field dictionary is a fixed lookup table; it is read to the driver only
-# after checking that it stays below this many rows.
+# A field catalog of up to this many rows is held as literals in the plans; a larger
+# one is joined as a table.
 MAX_CATALOG_ROWS = 10_000
 
 # A canonical new account id: 8-4-4-4-12 lower-case hexadecimal digits.
@@ -17,34 +17,18 @@ CANONICAL_ID_PATTERN = "^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f
 PAD_CHARACTERS = " \t\r\n"
 
 
-def load_catalog(catalog: DataFrame, max_rows: int = MAX_CATALOG_ROWS) -> list[tuple[int, str, str | None]]:
-    """The field dictionary as (field_id, attr_name, target_col) tuples.
-
-    Refuses a catalog larger than ``max_rows`` instead of pulling it whole to
-    the driver; field ids must be unique.
-    """
+def load_catalog(catalog: DataFrame, max_rows: int = MAX_CATALOG_ROWS) -> list[tuple[int, str, str | None]] | None:
+    """The field dictionary as (field_id, attr_name, target_col) tuples, or None
+    if it has more than ``max_rows`` rows.  Field ids must be unique and not null."""
     rows = catalog.select("field_id", "attr_name", "target_col").limit(max_rows + 1).collect()
     if len(rows) > max_rows:
-        raise ValueError(f"field catalog exceeds {max_rows} rows")
-    ids = [r.field_id for r in rows]
-    if len(set(ids)) != len(ids) or any(i is None for i in ids):
+        wrong = not catalog.groupBy("field_id").count().where("field_id IS NULL OR count > 1").isEmpty()
+    else:
+        ids = [r.field_id for r in rows]
+        wrong = len(set(ids)) != len(ids) or None in ids
+    if wrong:
         raise ValueError("field catalog ids must be unique and not null")
-    return [(r.field_id, r.attr_name, r.target_col) for r in rows]
-
-
-def routing_from_catalog(catalog: DataFrame) -> dict[int, str]:
-    """Live routing: every field whose catalog row names a target column."""
-    return {fid: col for fid, _, col in load_catalog(catalog) if col is not None}
-
-
-def routing_by_names(catalog: DataFrame, columns) -> dict[int, str]:
-    """Routing by dictionary name: a field feeds the column that bears its name."""
-    wanted = set(columns)
-    return {fid: name for fid, name, _ in load_catalog(catalog) if name in wanted}
-
-
-def names_from_catalog(catalog: DataFrame) -> dict[int, str]:
-    return {fid: name for fid, name, _ in load_catalog(catalog)}
+    return [tuple(r) for r in rows] if len(rows) <= max_rows else None
 
 
 def literal_map(mapping: dict) -> Column:
@@ -62,6 +46,20 @@ def lookup(mapping: dict, key: Column) -> Column:
     return F.try_element_at(literal_map(mapping), key)
 
 
+def with_names(rows: DataFrame, names: dict[int, str] | DataFrame, known: bool = False) -> DataFrame:
+    """``rows`` with the name of their field in ``attr_name``, null for a null or
+    unknown id; with ``known`` such rows go.
+
+    ``names`` is a dictionary, or a table (field_id, attr_name) where it is too
+    large for one.
+    """
+    if isinstance(names, DataFrame):
+        return rows.join(names.select("field_id", "attr_name"), "field_id", "inner" if known else "left")
+    if known:
+        rows = rows.where(F.col("field_id").isin(sorted(names)))
+    return rows.withColumn("attr_name", lookup(names, F.col("field_id")))
+
+
 def is_canonical_id(c: Column) -> Column:
     """True when the id is exactly the canonical lower-case hex form."""
     return (F.length(c) == 36) & c.rlike(CANONICAL_ID_PATTERN)
@@ -89,8 +87,3 @@ def audit_message(field_id: Column, value: Column) -> Column:
 def loose_text(c: Column) -> Column:
     """Text with surrounding white space removed and lower-cased."""
     return F.lower(F.regexp_replace(c, r"^\s+|\s+$", ""))
-
-
-def order_key(*cols: str) -> Column:
-    """A struct that compares like the tuple of its columns."""
-    return F.struct(*[F.col(c) for c in cols])

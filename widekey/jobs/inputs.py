@@ -34,35 +34,41 @@ class InputPaths:
 
 @dataclass(frozen=True)
 class Inputs:
-    """The inputs read under their declared schemas, plus the field catalog
-    as plain dictionaries (it is a fixed lookup table of a few rows, read
-    once after a size check)."""
+    """The inputs read under their declared schemas.  ``catalog`` also holds the
+    rows of ``fields``, unless they are too many for plain dictionaries."""
 
     paths: InputPaths
     mapping: DataFrame
     attributes: DataFrame
     profiles: DataFrame
-    catalog: list
+    fields: DataFrame
+    catalog: list | None
 
     @property
     def routing(self) -> dict[int, str]:
         """Live routing: field id -> target column, for fields that have one."""
+        if self.catalog is None:
+            return dict(self.fields.where("target_col IS NOT NULL").select("field_id", "target_col").collect())
         return {fid: col for fid, _, col in self.catalog if col is not None}
 
     @property
-    def names(self) -> dict[int, str]:
-        """Dictionary: field id -> attribute name, for every catalog field."""
+    def names(self) -> dict[int, str] | DataFrame:
+        """Field id -> attribute name for every catalog field: a dictionary, or a
+        table (field_id, attr_name) if the catalog is large."""
+        if self.catalog is None:
+            return self.fields.select("field_id", "attr_name")
         return {fid: name for fid, name, _ in self.catalog}
 
 
 def load_inputs(spark: SparkSession, folder: str | InputPaths) -> Inputs:
     """The inputs in ``folder``, or wherever an ``InputPaths`` says."""
     paths = folder if isinstance(folder, InputPaths) else InputPaths.in_folder(folder)
-    catalog = load_catalog(read_catalog(spark, paths.catalog))
+    fields = read_catalog(spark, paths.catalog)
     return Inputs(
         paths=paths,
         mapping=read_mapping(spark, paths.mapping),
         attributes=read_attributes(spark, paths.attributes),
         profiles=read_target(spark, paths.profiles),
-        catalog=catalog,
+        fields=fields,
+        catalog=load_catalog(fields),
     )

@@ -166,7 +166,7 @@ def frequent_field_values(spark: SparkSession, folder: str, k: int = 5) -> DataF
 def field_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Volume, accounts, null, empty and padded values per field id."""
     i = load_inputs(spark, folder)
-    return attr.field_usage_stats(i.attributes, i.catalog)
+    return attr.field_usage_stats(i.attributes, i.fields)
 
 
 def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:

@@ -88,7 +88,8 @@ def dictionary_patch_migration(spark: SparkSession, folder: str) -> DataFrame:
     attribute column bearing its catalog name (so field 3, named address,
     feeds address and field 11, homeaddress, feeds nothing)."""
     inputs = load_inputs(spark, folder)
-    routing = {fid: name for fid, name in inputs.names.items() if name in ATTRIBUTE_COLUMNS}
+    named = inputs.fields.where(F.col("attr_name").isin(list(ATTRIBUTE_COLUMNS)))
+    routing = dict(named.select("field_id", "attr_name").collect())
     spec = MigrationSpec(routing=routing, mode="patch", on_unrouted="skip")
     return migrate(inputs.profiles, inputs.mapping, inputs.attributes, spec)
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from widekey.functions.expressions import is_padded, lookup, loose_text
+from widekey.functions.expressions import is_padded, lookup, loose_text, with_names
 from widekey.spec import ATTRIBUTE_COLUMNS
 
 
@@ -43,11 +43,9 @@ def unrouted(attributes: DataFrame, routing: dict[int, str]) -> DataFrame:
     return attributes.where(F.col("field_id").isNull() | ~F.col("field_id").isin(ids))
 
 
-def decode_fields(attributes: DataFrame, names: dict[int, str]) -> DataFrame:
+def decode_fields(attributes: DataFrame, names: dict[int, str] | DataFrame) -> DataFrame:
     """Every row with its dictionary name; unknown and null ids decode to null."""
-    return attributes.select(
-        "legacy_id", "seq", "field_id", "value", lookup(names, F.col("field_id")).alias("attr_name")
-    )
+    return with_names(attributes, names).select("legacy_id", "seq", "field_id", "value", "attr_name")
 
 
 def route_fields(attributes: DataFrame, routing: dict[int, str]) -> DataFrame:
@@ -70,15 +68,13 @@ def pivot_attributes(attributes: DataFrame, routing: dict[int, str]) -> DataFram
     return agg.select("legacy_id", *[F.col(f"{c}.value").alias(c) for c in ATTRIBUTE_COLUMNS], "supplied")
 
 
-def latest_by_name(attributes: DataFrame, names: dict[int, str]) -> DataFrame:
+def latest_by_name(attributes: DataFrame, names: dict[int, str] | DataFrame) -> DataFrame:
     """legacy_id, attr_name, value of the greatest seq among rows of that name."""
-    known = attributes.where(F.col("field_id").isin(sorted(names))).withColumn(
-        "attr_name", lookup(names, F.col("field_id"))
-    )
+    known = with_names(attributes, names, known=True)
     return known.groupBy("legacy_id", "attr_name").agg(F.max_by("value", "seq").alias("value"))
 
 
-def attribute_map(attributes: DataFrame, names: dict[int, str]) -> DataFrame:
+def attribute_map(attributes: DataFrame, names: dict[int, str] | DataFrame) -> DataFrame:
     """One name -> latest value map per legacy id over its dictionary fields."""
     latest = latest_by_name(attributes, names)
     return latest.groupBy("legacy_id").agg(
@@ -94,12 +90,13 @@ def dictionary_columns(names: dict[int, str]) -> list[str]:
     return sorted(first, key=lambda n: first[n])
 
 
-def pivot_dictionary_fields(attributes: DataFrame, names: dict[int, str], columns=None) -> DataFrame:
-    """One wide row per legacy id with a column per dictionary name."""
+def pivot_dictionary_fields(attributes: DataFrame, names: dict[int, str] | DataFrame, columns=None) -> DataFrame:
+    """One wide row per legacy id with a column per dictionary name, or for each
+    of ``columns``, which a catalog too large for a dictionary needs."""
+    if columns is None and isinstance(names, DataFrame):
+        raise ValueError("the field catalog has too many names for a column each; choose the columns")
     columns = list(columns or dictionary_columns(names))
-    known = attributes.where(F.col("field_id").isin(sorted(names))).withColumn(
-        "attr_name", lookup(names, F.col("field_id"))
-    )
+    known = with_names(attributes, names, known=True)
     latest = [
         F.max_by(F.struct(F.col("value")), F.when(F.col("attr_name") == n, F.col("seq"))).alias(n) for n in columns
     ]
@@ -148,11 +145,9 @@ def top_field_values(attributes: DataFrame, k: int = 5, spread: int = 64) -> Dat
     )
 
 
-def field_usage_stats(attributes: DataFrame, catalog: list[tuple[int, str, str | None]]) -> DataFrame:
+def field_usage_stats(attributes: DataFrame, catalog: DataFrame) -> DataFrame:
     """Volume, accounts, null, empty and padded values and longest value per
     field id (null ids form one row), with the field's name and routing."""
-    names = {fid: name for fid, name, _ in catalog}
-    targets = {fid: col for fid, _, col in catalog if col is not None}
     v = F.col("value")
     measures = [v.isNull().alias("absent"), F.length(v).alias("length"), is_padded(v).alias("padded")]
     agg = distinct_rows(attributes.select("field_id", "legacy_id", "seq", *measures)).groupBy("field_id").agg(
@@ -163,10 +158,10 @@ def field_usage_stats(attributes: DataFrame, catalog: list[tuple[int, str, str |
         F.count_if("padded").alias("padded_values"),
         F.max("length").cast("int").alias("max_length"),
     )
-    return agg.select(
+    return agg.join(catalog.select("field_id", "attr_name", "target_col"), "field_id", "left").select(
         "field_id",
-        lookup(names, F.col("field_id")).alias("attr_name"),
-        lookup(targets, F.col("field_id")).alias("target_col"),
+        "attr_name",
+        "target_col",
         "row_count",
         "legacy_ids",
         "null_values",

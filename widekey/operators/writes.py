@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from widekey.functions.expressions import audit_message, lookup
+from widekey.functions.expressions import audit_message, with_names
 from widekey.operators.attributes import distinct_rows, routed, unrouted
 from widekey.spec import ATTRIBUTE_COLUMNS, CARRIED_COLUMNS
 
@@ -62,13 +62,13 @@ def paired_legacy_ids(pair_rows: DataFrame) -> DataFrame:
 
 
 def unrouted_fields(
-    pair_rows: DataFrame, attributes: DataFrame, routing: dict[int, str], names: dict[int, str]
+    pair_rows: DataFrame, attributes: DataFrame, routing: dict[int, str], names: dict[int, str] | DataFrame
 ) -> DataFrame:
     """Unroutable rows (null, unknown or unrouted field id) of paired legacy ids,
     once per source row, with the field's dictionary name."""
     bad = unrouted(attributes, routing).join(paired_legacy_ids(pair_rows), "legacy_id", "left_semi")
-    return distinct_rows(bad).select(
-        "legacy_id", "seq", "field_id", "value", "loaded_at", lookup(names, F.col("field_id")).alias("attr_name")
+    return with_names(distinct_rows(bad), names).select(
+        "legacy_id", "seq", "field_id", "value", "loaded_at", "attr_name"
     )
 
 

@@ -24,7 +24,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from widekey.functions.expressions import audit_message, lookup
+from widekey.functions.expressions import audit_message, with_names
 from widekey.operators.attributes import routed, unrouted
 from widekey.operators.crosswalk import links, pairs
 from widekey.plans.lineage import cut_lineage
@@ -192,13 +192,8 @@ def quarantined_stream(
     stream: DataFrame, pair_rows: DataFrame, spec: MigrationSpec, names: dict[int, str]
 ) -> DataFrame:
     paired = pair_rows.select("legacy_id").distinct()
-    return (
-        unrouted(stream, spec.routing)
-        .join(paired, "legacy_id", "left_semi")
-        .select(
-            "legacy_id", "seq", "field_id", "value", "loaded_at", lookup(names, F.col("field_id")).alias("attr_name")
-        )
-    )
+    bad = unrouted(stream, spec.routing).join(paired, "legacy_id", "left_semi")
+    return with_names(bad, names).select("legacy_id", "seq", "field_id", "value", "loaded_at", "attr_name")
 
 
 def quarantine_query(spark, folder, pair_rows, spec, names, paths: StreamPaths, files_per_trigger=None):
