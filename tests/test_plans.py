@@ -92,6 +92,32 @@ def test_a_key_holding_a_third_of_the_rows_is_split(spark):
             spark.conf.set(k, v)
 
 
+def test_unroutable_rows_of_one_account_are_dealt_to_many_tasks(spark):
+    from pyspark.sql import functions as F
+
+    from widekey.operators.writes import unrouted_fields
+
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        hot = F.when(F.col("id") % 20 == 0, F.col("id")).otherwise(7).cast("bigint")
+        attrs = spark.range(2000).select(
+            hot.alias("legacy_id"), F.lit(5018).alias("field_id"), F.lit("x").alias("value"),
+            F.col("id").alias("seq"), F.lit("2020-01-01").cast("timestamp").alias("loaded_at"),
+        )
+        pairs = spark.createDataFrame([(7, "u", "a"), (7, "u", "b")], "legacy_id bigint, userid string, username string")
+        found = unrouted_fields(pairs, attrs.union(attrs), {2: "department"}, {5018: "counter"})
+        per_task = found.groupBy(F.spark_partition_id()).count().collect()
+        assert sum(r["count"] for r in per_task) == 1900
+        assert max(r["count"] for r in per_task) < 1900
+        assert "Sort [legacy_id" not in plan_text(found)
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+
+
 def test_lengths_are_filtered_and_narrowed_before_repeats_go(spark, sf):
     text = plan_text(reports.value_length_quantiles(spark, sf))
     assert "PushedFilters: [In(field_id" in text

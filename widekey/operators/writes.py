@@ -65,8 +65,14 @@ def unrouted_fields(
     pair_rows: DataFrame, attributes: DataFrame, routing: dict[int, str], names: dict[int, str] | DataFrame
 ) -> DataFrame:
     """Unroutable rows (null, unknown or unrouted field id) of paired legacy ids,
-    once per source row, with the field's dictionary name."""
-    bad = unrouted(attributes, routing).join(paired_legacy_ids(pair_rows), "legacy_id", "left_semi")
+    once per source row, with the field's dictionary name.
+
+    One account may hold a large share of these rows.  They stream past a hash table
+    of the paired ids, unsorted, and copies are looked for in rows dealt by ``seq``, so
+    that no task holds all rows of an account.
+    """
+    paired = paired_legacy_ids(pair_rows).hint("shuffle_hash")
+    bad = unrouted(attributes, routing).join(paired, "legacy_id", "left_semi").repartition("seq")
     return with_names(distinct_rows(bad), names).select(
         "legacy_id", "seq", "field_id", "value", "loaded_at", "attr_name"
     )
