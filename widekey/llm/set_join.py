@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import itertools
 from collections.abc import Iterator
+from dataclasses import dataclass
 from hashlib import blake2b
 
 import numpy as np
@@ -27,8 +28,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from widekey.llm.arrays import pieces, shingles, utf8, word_hashes
-from widekey.llm.repeats import PORTION, Frequency, frequency
+from widekey.llm.repeats import PORTION
 from widekey.llm.rows import runs
+from widekey.llm.shared_hashes import shared_hashes
 from widekey.operators.components import connected_components
 from widekey.plans.lineage import cut_lineage
 
@@ -50,16 +52,31 @@ def class_id(own: np.ndarray) -> int:
     return int.from_bytes(blake2b(own.tobytes(), digest_size=8).digest(), "little") >> 1
 
 
-def part_keys(own: np.ndarray, percent: int, frequencies: Frequency) -> np.ndarray:
+@dataclass
+class Levels:
+    """The frequency levels of the shingles of one set."""
+
+    own: np.ndarray
+
+    def level(self, hashes: np.ndarray) -> np.ndarray:
+        return self.own
+
+
+def part_keys(own: np.ndarray, percent: int, frequencies: Levels, size: int | None = None) -> np.ndarray:
     """The rarest shingles of a set, as many as can be missing from a linked set and one
     more.  Two linked sets have at least one of them in common.
 
     Shingles are ordered by frequency level, then by hash, in the same way for all sets.
-    Those that no other row has are left out, as they tie nothing.
+    Those that no other set has are left out, as they tie nothing.  If ``own`` lacks them
+    already, ``size`` is the number of all shingles of the set.
     """
+    size = len(own) if size is None else size
+    missing = size - -(-percent * size // 100)
+    wanted = missing + 1 - (size - len(own))
+    if wanted <= 0:
+        return own[:0]
     level = frequencies.level(own)
-    missing = len(own) - -(-percent * len(own) // 100)
-    rarest = np.lexsort((own, level))[: missing + 1]
+    rarest = np.lexsort((own, level))[:wanted]
     return own[rarest[level[rarest] > 0]]
 
 
@@ -125,35 +142,36 @@ def join_sets(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     return links
 
 
-def _scan(documents: DataFrame, n: int, percent: int) -> DataFrame:
-    """``doc_id``, ``hash`` of the text, ``n_shingles``, ``size`` in bytes, ``class`` (null
-    without words) and ``parts`` of each row, the shingles that tie it to others."""
-    none = np.zeros(0, np.uint64)
-    frequencies = documents.sparkSession.sparkContext.broadcast(
-        frequency(documents, lambda texts: np.concatenate([none, *shingle_sets(texts, n)]))
-    )
+def _members(documents: DataFrame, n: int) -> DataFrame:
+    """``doc_id``, ``hash`` of the text, ``n_shingles``, ``size`` in bytes and ``class``
+    (null without words) of each row."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches):
             sets = shingle_sets(batch.column("text"), n)
-            classes = [class_id(x) if len(x) else None for x in sets]
-            # Of equal sets in a batch one gives the parts.
-            first = {c: i for i, c in reversed(list(enumerate(classes)))}
-            own = [len(x) > 0 and first[c] == i for i, (c, x) in enumerate(zip(classes, sets, strict=True))]
-            keys = [part_keys(x, percent, frequencies.value) if o else none for x, o in zip(sets, own, strict=True)]
-            ends = np.cumsum([0, *map(len, keys)]).astype(np.int32)
             columns = {
                 "doc_id": batch.column("doc_id"),
                 "hash": batch.column("hash"),
                 "size": pa.array(np.diff(utf8(batch.column("text"))[1])),
                 "n_shingles": pa.array([len(x) for x in sets], pa.int64()),
-                "class": pa.array(classes, pa.int64()),
-                "parts": pa.ListArray.from_arrays(ends, np.concatenate([none, *keys]).view(np.int64)),
+                "class": pa.array([class_id(x) if len(x) else None for x in sets], pa.int64()),
             }
             yield pa.RecordBatch.from_pydict(columns)
 
     rows = documents.select("doc_id", F.xxhash64("text").alias("hash"), "text")
-    return rows.mapInArrow(scan, "doc_id bigint, hash bigint, size bigint, n_shingles bigint, class bigint, parts array<bigint>")
+    return rows.mapInArrow(scan, "doc_id bigint, hash bigint, size bigint, n_shingles bigint, class bigint")
+
+
+def _parts(documents: DataFrame, n: int, percent: int) -> DataFrame:
+    """``part`` and ``class``: the shingles that tie each class to others."""
+
+    def sets(texts: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
+        return ((class_id(own), own) for own in shingle_sets(texts, n) if len(own))
+
+    def choose(size: int, names: np.ndarray, levels: np.ndarray) -> np.ndarray:
+        return part_keys(names, percent, Levels(levels), size)
+
+    return shared_hashes(documents, sets, choose)
 
 
 def _tie(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -187,9 +205,8 @@ def similar_groups(documents: DataFrame, n: int = 5, percent: int = 80) -> DataF
     smallest struct (no_id, doc_id, hash) among them, null ids last.  Texts without
     words, and null texts, link with nothing and have an empty component.
     """
-    scanned = cut_lineage(_scan(documents, n, percent))
-    members = scanned.drop("parts")
-    tied = scanned.select(F.explode("parts").alias("part"), "class").repartition("part").mapInArrow(_tie, "class bigint, least bigint")
+    members = cut_lineage(_members(documents, n))
+    tied = _parts(documents, n, percent).repartition("part").mapInArrow(_tie, "class bigint, least bigint")
     blocks = cut_lineage(connected_components(tied, "class", "least").withColumnRenamed("node", "class"))
     first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "hash"))
     chosen = members.groupBy("class").agg(first.alias("first"), F.max("size").alias("size")).join(blocks, "class")
