@@ -118,6 +118,21 @@ def test_unroutable_rows_of_one_account_are_dealt_to_many_tasks(spark):
             spark.conf.set(k, v)
 
 
+def test_rows_are_dealt_to_batch_folders_without_a_sort(spark):
+    from widekey.plans.job import unsorted_folders
+
+    spark.sql("CREATE TABLE dealt_rows (id BIGINT, batch INT) USING parquet PARTITIONED BY (batch)")
+    insert = "EXPLAIN INSERT INTO dealt_rows SELECT id, CAST(id % 4 AS INT) FROM range(100)"
+    try:
+        before = spark.sql(insert).first()[0]
+        with unsorted_folders(spark):
+            inside = spark.sql(insert).first()[0]
+        assert "Sort [" in before and "Sort [" not in inside
+        assert spark.sql(insert).first()[0].count("Sort [") == before.count("Sort [")
+    finally:
+        spark.sql("DROP TABLE dealt_rows")
+
+
 def test_lengths_are_filtered_and_narrowed_before_repeats_go(spark, sf):
     text = plan_text(reports.value_length_quantiles(spark, sf))
     assert "PushedFilters: [In(field_id" in text

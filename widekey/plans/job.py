@@ -8,8 +8,9 @@ are observed while the other tables are written.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -162,6 +163,23 @@ def _ddl(df: DataFrame) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema)
 
 
+#: Files that a task keeps open at once while it deals rows to folders.
+OPEN_FILES = 16
+
+
+@contextmanager
+def unsorted_folders(spark: SparkSession) -> Iterator[None]:
+    """Partitioned writes keep a file open for each folder instead of sorting all rows of
+    a task first.  A task with more folders than ``OPEN_FILES`` sorts those left."""
+    name = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(name)
+    spark.conf.set(name, str(OPEN_FILES))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def attributes_by_batch(store: SnapshotStore, job: str, attributes: DataFrame, plan: list) -> DataFrame:
     """The attribute rows stored once in a folder for each batch, with their ``batch``.
 
@@ -173,7 +191,8 @@ def attributes_by_batch(store: SnapshotStore, job: str, attributes: DataFrame, p
     if stored is None:
         past = [(F.col("legacy_id") >= upper).cast("int") for _, _, upper in plan if upper is not None]
         path = store.side_path("attributes", job, 0)
-        attributes.withColumn("batch", sum(past, F.lit(0))).write.partitionBy("batch").parquet(path)
+        with unsorted_folders(store.spark):
+            attributes.withColumn("batch", sum(past, F.lit(0))).write.partitionBy("batch").parquet(path)
         store.ledger.record(name, 0, None, path)
         stored = store.ledger.last(name)
     return store.spark.read.schema(f"{_ddl(attributes)}, batch int").parquet(stored.snapshot_path)
