@@ -125,6 +125,20 @@ def test_similar_groups_match_all_pairs(documents, rows, tile, monkeypatch):
     assert sorted(_id(r.doc_id) for r in left.collect()) == sorted({l for i, _, l in expected if i not in wordless} | wordless)
 
 
+def test_similar_documents_are_dropped_in_one_shuffle_of_texts(documents, spark):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        left = set_join.drop_similar(documents)
+        plan = spark._jvm.PythonSQLUtils.explainString(left._jdf.queryExecution(), "formatted")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", plan)
+    assert len(shuffled) > 1
+    # An aggregate passes texts on under the name of its function.
+    assert sum(bool(re.search(r"\b(text|first)#", columns)) for columns in shuffled) == 1
+
+
 class Levels:
     """Made-up frequency levels of hashes."""
 

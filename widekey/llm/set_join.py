@@ -249,7 +249,11 @@ def drop_similar(documents: DataFrame, n: int = 5, percent: int = 80) -> DataFra
     groups = similar_groups(documents, n, percent)
     key = F.struct("component.no_id", "component.doc_id", "component.hash")
     own = F.struct(F.col("doc_id").isNull(), "doc_id", "hash")
-    leave = groups.where("component IS NOT NULL").where(own != key).select("doc_id", "hash").distinct()
-    rows = documents.withColumn("_hash", F.xxhash64("text"))
-    same = rows["_hash"].eqNullSafe(leave["hash"]) & rows["doc_id"].eqNullSafe(leave["doc_id"])
-    return rows.join(leave, same, "left_anti").dropDuplicates(["doc_id", "_hash"]).drop("_hash")
+    # Both the join and the search for repeated rows use these keys, none of which is ever
+    # null, so that texts are shuffled once.
+    names = ["_no_id", "_id", "_hash"]
+    id_keys = [F.col("doc_id").isNull().alias("_no_id"), F.coalesce("doc_id", F.lit(0)).alias("_id")]
+    others = groups.where("component IS NOT NULL").where(own != key)
+    leave = others.select(*id_keys, F.col("hash").alias("_hash")).distinct()
+    rows = documents.select("*", *id_keys, F.xxhash64("text").alias("_hash"))
+    return rows.join(leave, names, "left_anti").dropDuplicates(names).select(documents.columns)
