@@ -105,6 +105,20 @@ def test_micro_batches_do_not_read_the_target(spark, scratch):
     assert keyed(spark.read.schema(TARGET_SCHEMA).parquet(path)) == PATCHED
 
 
+def test_winners_of_a_single_micro_batch_are_stored_once(spark, scratch):
+    folder = write_inputs(spark, f"{scratch}/in", MAPPING, ATTRIBUTES, PROFILES)
+    i = load_inputs(spark, folder)
+    spec = MigrationSpec(routing=i.routing, on_unrouted="skip")
+    paths = StreamPaths(f"{scratch}/ck", f"{scratch}/audit", f"{scratch}/quarantine")
+    store = SnapshotStore(spark, f"{scratch}/store", i.paths.profiles)
+    run_incremental(
+        spark, i.paths.attributes, i.mapping, store, spec, i.names, paths, job="s", with_audit=False, with_quarantine=False
+    )
+    entries = store.ledger.entries("s-winners")
+    assert [e.kind for e in entries] == ["delta", "snapshot"]
+    assert entries[0].snapshot_path == entries[1].snapshot_path
+
+
 @pytest.mark.parametrize("files", [None, 1])
 @pytest.mark.parametrize("mode,expected", [("patch", PATCHED), ("overwrite", OVERWRITTEN)])
 def test_stream_restart_equals_one_run(spark, scratch, mode, expected, files):

@@ -27,21 +27,15 @@ from widekey.spec import ATTRIBUTE_COLUMNS, CARRIED_COLUMNS, TARGET_COLUMNS, TAR
 
 
 def account_cells(mapping: DataFrame, summary: DataFrame) -> DataFrame:
-    """Per new id: for each column the winning struct(value) by (legacy_id, seq),
-    null when no write reaches it, and ``_last`` = struct(target_col, value) of
-    the overall last write."""
+    """Per new id: for each column the winning struct(legacy_id, seq, value), the greatest
+    one, null when no write reaches it, and ``_last`` = struct(legacy_id, seq, target_col,
+    value) of the overall last write."""
     joined = links(mapping).join(summary, "legacy_id")
     cells = [
-        F.max_by(
-            F.struct(F.col(f"{c}.value").alias("value")),
-            F.when(F.col(c).isNotNull(), F.struct(F.col("legacy_id"), F.col(f"{c}.seq"))),
-        ).alias(f"_new_{c}")
+        F.max(F.when(F.col(c).isNotNull(), F.struct("legacy_id", f"{c}.seq", f"{c}.value"))).alias(f"_new_{c}")
         for c in ATTRIBUTE_COLUMNS
     ]
-    last = F.max_by(
-        F.struct(F.col("last.target_col").alias("target_col"), F.col("last.value").alias("value")),
-        F.struct(F.col("legacy_id"), F.col("last.seq")),
-    ).alias("_last")
+    last = F.max(F.struct("legacy_id", "last.seq", "last.target_col", "last.value")).alias("_last")
     return joined.groupBy("new_id").agg(*cells, last)
 
 

@@ -66,8 +66,8 @@ def cell_winners(writes: DataFrame, mode: str) -> DataFrame:
     has these columns too, so winners can be merged with later ones.
     """
     cell = ["new_id", "target_col"] if mode == "patch" else ["new_id"]
-    order = F.struct("legacy_id", "seq")
-    last = F.max_by(F.struct("target_col", "legacy_id", "seq", "value"), order).alias("w")
+    # The greatest struct is the last write, as it begins with what writes are ordered by.
+    last = F.max(F.struct("legacy_id", "seq", "target_col", "value")).alias("w")
     return writes.groupBy(*cell).agg(last).select("new_id", "w.*")
 
 
@@ -114,8 +114,11 @@ def merge_winners(store: SnapshotStore, job: str, mode: str) -> str:
     if pending:
         merged = store.ledger.last(name)
         paths = [entry.snapshot_path for entry in [*([merged] if merged else []), *pending]]
-        path = store.side_path("winners", job, pending[-1].batch)
-        cell_winners(store.spark.read.parquet(*paths), mode).write.parquet(path)
+        # The winners of a single micro-batch are one row per cell already.
+        path = paths[0]
+        if len(paths) > 1:
+            path = store.side_path("winners", job, pending[-1].batch)
+            cell_winners(store.spark.read.parquet(*paths), mode).write.parquet(path)
         store.ledger.record(name, pending[-1].batch, None, path)
     merged, target = store.ledger.last(name), store.ledger.last(job)
     if merged and (target is None or target.batch < merged.batch):
