@@ -386,6 +386,21 @@ def test_base_scores_match_plain_counting_and_the_model_prefers_its_language(doc
     assert (found["score"] < 0).all()
 
 
+def test_texts_are_split_into_subwords_once(documents, spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def watched(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    texts = documents.select("doc_id", "text")
+    seen = texts.mapInArrow(watched, texts.schema)
+    found = language_model.score_texts(seen, F.lit(True), language_model.default_tokenizer()).count()
+    # Once to count words, once for everything else.
+    assert read.value == 2 * found
+
+
 def test_the_model_learns_from_every_text(documents, rows, monkeypatch):
     monkeypatch.setattr(language_model, "LEAST", 0)
     tokenizer = language_model.default_tokenizer()

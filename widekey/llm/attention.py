@@ -24,7 +24,7 @@ WIDTH, TOPICS = 16, 32
 FIRST = 0.01
 
 #: query i may look at inputs 0 to BEFORE + i
-_MASK = np.where(np.arange(STEP + BEFORE)[None, :] <= BEFORE + np.arange(STEP)[:, None], 0, -1e9).astype(np.float32)
+_MASK = (np.arange(STEP + BEFORE)[None, :] <= BEFORE + np.arange(STEP)[:, None]).astype(np.float32)
 
 
 def windows(ids: np.ndarray, offsets: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -44,12 +44,29 @@ def windows(ids: np.ndarray, offsets: np.ndarray, end: int) -> tuple[np.ndarray,
     return np.where(inside, ids[np.clip(at, 0, len(ids) - 1)], end), targets, text
 
 
-def _sum_rows(at: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The different values of ``at``, and the sum of the rows of each."""
-    order = np.argsort(at, kind="stable")
-    at = at[order]
-    first = np.flatnonzero(np.diff(at, prepend=-1))
-    return at[first], np.add.reduceat(rows[order], first, axis=0)
+def _add_rows(total: np.ndarray, at: np.ndarray, rows: np.ndarray) -> None:
+    """Add each row to the row of ``total`` that ``at`` names; rows may meet.
+
+    Complex numbers add two neighbouring columns in one step.
+    """
+    width = total.shape[1] // 2
+    place = (at.astype(np.intp)[:, None] * width + np.arange(width)).ravel()
+    np.add.at(total.reshape(-1).view(np.complex64), place, rows.reshape(-1).view(np.complex64))
+
+
+def _row_sums(x: np.ndarray) -> np.ndarray:
+    """Sums over the last axis, which is kept; a product is faster than ``sum`` on short rows."""
+    return x @ np.ones((x.shape[-1], 1), x.dtype)
+
+
+def _exp(x: np.ndarray) -> np.ndarray:
+    """The exponential, in place.  The bounds keep sums finite and above zero."""
+    return np.exp(np.clip(x, -40, 60, out=x), out=x)
+
+
+def _slope(x: np.ndarray, d: np.ndarray) -> np.ndarray:
+    """The slope of the weights that made a result with slope ``d`` from ``x``."""
+    return (x.transpose(0, 2, 1) @ d).sum(axis=0)
 
 
 class AttentionModel:
@@ -61,7 +78,7 @@ class AttentionModel:
     def __init__(self, counts: np.ndarray, end: int, seed: int = 0):
         rng = np.random.default_rng(seed)
         known = np.flatnonzero(counts)
-        self.place = np.full(len(counts), len(known))
+        self.place = np.full(len(counts), len(known), np.min_scalar_type(-len(counts) - 1))
         self.place[known] = np.arange(len(known))
         self.rest = max(1, len(counts) - len(known))
         self.end = int(self.place[end])
@@ -99,36 +116,22 @@ class AttentionModel:
             "last": [last[0] @ w["last"], last[1] @ w["last"] + w["bias"]],
         }
 
-    def _forward(self, inputs: np.ndarray) -> tuple[np.ndarray, ...]:
-        w = self.weights
-        x = w["embedding"][inputs] + w["place"]
-        last = x[:, BEFORE:]
-        q, k, v = last @ w["query"], x @ w["key"], x @ w["value"]
-        look = q @ k.transpose(0, 2, 1) / np.float32(WIDTH**0.5) + _MASK
-        look = np.exp(look - look.max(axis=2, keepdims=True))
-        look /= look.sum(axis=2, keepdims=True)
-        seen = look @ v
-        share = seen @ w["out"] + last @ w["last"] + w["bias"]
-        share = np.exp(share - share.max(axis=2, keepdims=True))
-        share /= share.sum(axis=2, keepdims=True)
-        return x, q, k, v, look, seen, share
-
-    def log10(self, ids: np.ndarray, offsets: np.ndarray, batch: int = 256) -> np.ndarray:
+    def log10(self, ids: np.ndarray, offsets: np.ndarray, batch: int = 48) -> np.ndarray:
         """The log10 probability of each text; every text has at least one id."""
         inputs, targets, text = windows(self.place[ids], offsets, self.end)
         total = np.zeros(len(offsets) - 1)
-        project = lambda name, x: self.parts[name][0][x] + self.parts[name][1]
+        project = lambda name, x: self.parts[name][0].take(x, axis=0) + self.parts[name][1]
         for i in range(0, len(inputs), batch):
             read, aim = inputs[i : i + batch], targets[i : i + batch]
-            look = project("query", read[:, BEFORE:]) @ project("key", read).transpose(0, 2, 1)
-            look += _MASK
-            # The bounds keep sums finite and above zero.
-            np.exp(np.clip(look, -60, 60, out=look), out=look)
+            look = _exp(project("query", read[:, BEFORE:]) @ project("key", read).transpose(0, 2, 1))
+            look *= _MASK
             share = look @ project("value", read)
-            share /= look.sum(axis=2, keepdims=True)
+            share /= _row_sums(look)
             share += project("last", read[:, BEFORE:])
-            np.exp(np.clip(share, -60, 60, out=share), out=share)
-            p = np.einsum("wtk,wtk->wt", share, self.topics[aim]) / share.sum(axis=2)
+            _exp(share)
+            whole = _row_sums(share)[:, :, 0]
+            share *= self.topics.take(aim, axis=0)
+            p = _row_sums(share)[:, :, 0] / whole
             p[aim == len(self.topics) - 1] /= self.rest
             total += np.bincount(text[i : i + batch], np.where(aim < 0, 0, np.log10(p)).sum(axis=1), len(total))
         return total
@@ -141,56 +144,85 @@ class AttentionModel:
         """
         inputs, targets, _ = windows(self.place[ids], offsets, self.end)
         order = np.random.default_rng(seed).permutation(len(inputs))
-        w = self.weights
         if self.learned is None:
-            self.learned = np.zeros(self.topics.shape)
+            self.learned = np.zeros_like(self.topics)
             self.recent = self.topics * np.float32(2000)
-            self.mean = {name: np.zeros_like(v) for name, v in w.items()}
-            self.square = {name: np.zeros_like(v) for name, v in w.items()}
+            # All weights lie end to end, so that a step is taken for all at once.
+            self.flat = np.concatenate([w.ravel() for w in self.weights.values()])
+            self.weights = self._named(self.flat)
+            self.mean, self.square = np.zeros_like(self.flat), np.zeros_like(self.flat)
             self.steps = 0
-        flat = lambda a: a.reshape(-1, a.shape[-1])
+        w = self.weights
+        scale = np.float32(WIDTH**-0.5)
+        explained, slopes = np.empty_like(self.recent), np.empty_like(self.flat)
+        slope = self._named(slopes)
+        every = np.ones(len(self.recent), np.float32)
+        back = lambda name: np.ascontiguousarray(w[name].T)
         for i in range(0, len(inputs), batch):
             pick = order[i : i + batch]
             read, aim = inputs[pick], targets[pick]
-            real = aim >= 0
-            x, q, k, v, look, seen, share = self._forward(read)
-            blame = share * self.topics[aim]
-            blame *= (real / blame.sum(axis=2))[:, :, None].astype(np.float32)
-            at, rows = _sum_rows(aim[real], blame[real])
-            self.learned[at] += rows
+            real = (aim >= 0)[:, :, None].astype(np.float32)
+            x = w["embedding"].take(read, axis=0)
+            x += w["place"]
+            last = np.ascontiguousarray(x[:, BEFORE:])
+            q, k, v = last @ (w["query"] * scale), x @ w["key"], x @ w["value"]
+            look = _exp(q @ k.transpose(0, 2, 1))
+            look *= _MASK
+            look *= 1 / _row_sums(look)
+            seen = look @ v
+            share = seen @ w["out"]
+            share += last @ w["last"]
+            share += w["bias"]
+            _exp(share)
+            # Of each subword, the part that each topic explains.
+            blame = self.recent.take(aim, axis=0)
+            blame += 20 * self.general.take(aim, axis=0)
+            blame *= 1 / (every @ self.recent + 20)
+            blame *= share
+            blame *= real / _row_sums(blame)
+            explained[:] = 0
+            _add_rows(explained, aim.ravel(), blame.reshape(-1, TOPICS))
+            self.learned += explained
             self.recent *= np.float32(0.985)
-            self.recent[at] += rows
-            self.topics = self._shares(self.recent)
-            d_share = (share * real[:, :, None] - blame) / np.float32(real.sum())
-            last = x[:, BEFORE:]
-            d_seen = d_share @ w["out"].T
+            self.recent += explained
+            # Slopes are summed over all subwords and divided by their number at the end.
+            share *= real / _row_sums(share)
+            share -= blame
+            d_seen = share @ back("out")
             d_look = d_seen @ v.transpose(0, 2, 1)
-            d_look = look * (d_look - (d_look * look).sum(axis=2, keepdims=True)) / np.float32(WIDTH**0.5)
+            d_look -= _row_sums(d_seen * seen)
+            d_look *= look
             d_q, d_k, d_v = d_look @ k, d_look.transpose(0, 2, 1) @ q, look.transpose(0, 2, 1) @ d_seen
-            d_x = d_k @ w["key"].T + d_v @ w["value"].T
-            d_x[:, BEFORE:] += d_q @ w["query"].T + d_share @ w["last"].T
-            slope = {
-                "embedding": np.zeros_like(w["embedding"]),
-                "place": d_x.sum(axis=0),
-                "query": flat(last).T @ flat(d_q),
-                "key": flat(x).T @ flat(d_k),
-                "value": flat(x).T @ flat(d_v),
-                "out": flat(seen).T @ flat(d_share),
-                "last": flat(last).T @ flat(d_share),
-                "bias": flat(d_share).sum(axis=0),
-            }
-            at, rows = _sum_rows(read.ravel(), flat(d_x))
-            slope["embedding"][at] = rows
+            d_q *= scale
+            d_x = d_k @ back("key")
+            d_x += d_v @ back("value")
+            d_last = d_q @ back("query")
+            d_last += share @ back("last")
+            d_x[:, BEFORE:] += d_last
+            slope["embedding"][:] = 0
+            _add_rows(slope["embedding"], read.ravel(), d_x.reshape(-1, WIDTH))
+            slope["place"][:] = d_x.sum(axis=0)
+            slope["query"][:], slope["key"][:], slope["value"][:] = _slope(last, d_q), _slope(x, d_k), _slope(x, d_v)
+            slope["out"][:], slope["last"][:] = _slope(seen, share), _slope(last, share)
+            slope["bias"][:] = share.sum(axis=0).sum(axis=0)
+            slopes /= real.sum()
             self.steps += 1
-            for name, s in slope.items():
-                self.mean[name] += 0.1 * (s - self.mean[name])
-                self.square[name] += 0.01 * (s * s - self.square[name])
-                mean, square = self.mean[name] / (1 - 0.9**self.steps), self.square[name] / (1 - 0.99**self.steps)
-                w[name] -= rate * mean / (np.sqrt(square) + 1e-8)
+            self.mean += np.float32(0.1) * (slopes - self.mean)
+            slopes *= slopes
+            self.square += np.float32(0.01) * (slopes - self.square)
+            size = np.sqrt(self.square * np.float32(1 / (1 - 0.99**self.steps)))
+            size += np.float32(1e-8)
+            self.flat -= np.float32(rate / (1 - 0.9**self.steps)) * self.mean / size
+
+    def _named(self, flat: np.ndarray) -> dict[str, np.ndarray]:
+        """The parts of ``flat``, which holds one number for each weight, in the weights' shapes."""
+        ends = np.cumsum([w.size for w in self.weights.values()])
+        parts = np.split(flat, ends[:-1])
+        return {name: part.reshape(w.shape) for (name, w), part in zip(self.weights.items(), parts, strict=True)}
 
     def sums(self) -> np.ndarray:
         """What was learned, end to end: the topics' counts, and the weights times the number of subwords."""
-        n = self.learned.sum()
+        n = self.learned.sum(dtype=float)
         return np.concatenate([self.learned.ravel(), *(w.ravel() * n for w in self.weights.values()), [n]])
 
     def update(self, sums: np.ndarray, keep: float) -> None:

@@ -22,6 +22,7 @@ import os
 from collections.abc import Iterator
 from copy import deepcopy
 from functools import cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -57,31 +58,27 @@ def subwords(texts: list[str | None], tokenizer: str) -> tuple[np.ndarray, np.nd
     Each distinct word of the batch is tokenised once.
     """
     model = _tokenizer(tokenizer)
-    place: dict[str, int] = {}
+    place: dict[bytes, int] = {}
     words, sizes = [], []
     for text in texts:
-        # The given split and no other: str.split() would also cut at other white space.
-        own = (text or "").translate(_FOLD).split(" ")
-        before = len(words)
-        words += [place.setdefault(word, len(place)) for word in own if word]
-        sizes.append(len(words) - before)
-    pieces_of = model.encode(list(place))
+        # Bytes are split at ASCII white space only, and lowered like ASCII.
+        own = (text or "").encode().lower().split()
+        words += [place.setdefault(word, len(place)) for word in own]
+        sizes.append(len(own))
+    pieces_of = model.encode([word.decode() for word in place], num_threads=1)
     pieces_of.append([model.eos_id()])
     sizes = np.array(sizes)
     # An end mark after the words of each text.
     words = np.insert(np.array(words, np.int64), np.cumsum(sizes), len(place))
-    length = np.array([len(x) for x in pieces_of])
+    length = np.fromiter(map(len, pieces_of), np.int64, len(pieces_of))
     begin = np.cumsum(length) - length
-    flat = np.concatenate([np.array(x, np.int64) for x in pieces_of])
+    flat = np.fromiter(chain.from_iterable(pieces_of), np.int64, length.sum())
     own = length[words]
     ends = np.cumsum(own)
     ids = flat[np.arange(own.sum()) - np.repeat(ends - own - begin[words], own)]
     return ids, np.append(0, ends[np.cumsum(sizes + 1) - 1])
 
 
-_FOLD = {c: c + 32 for c in range(65, 91)} | dict.fromkeys(range(9, 14), 32)
-
-
 def _count_words(documents: DataFrame) -> DataFrame:
     """``word`` (a hash) and ``count`` over all texts, end marks included."""
 
@@ -96,20 +93,33 @@ def _count_words(documents: DataFrame) -> DataFrame:
     return counts.groupBy("word").agg(F.sum("count").alias("count"))
 
 
+def _packed(ids: np.ndarray, offsets: np.ndarray, kind: np.dtype) -> pa.Array:
+    """The subword ids of each text as bytes, in numbers of type ``kind``."""
+    ends = pa.py_buffer((offsets * kind.itemsize).astype(np.int32).tobytes())
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, ends, pa.py_buffer(ids.astype(kind).tobytes())])
+
+
+def _unpacked(texts: pa.Array, kind: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """Subword ids end to end and their offsets, from ``_packed`` texts."""
+    data, offsets = utf8(texts)
+    return data.view(kind), offsets // kind.itemsize
+
+
+def _turn() -> Column:
+    """Spreads texts evenly from 0 to 1."""
+    return F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 40)) / F.lit(float(1 << 40))
+
+
 def _subword_table(documents: DataFrame, tokenizer: str) -> DataFrame:
-    """``ids`` of the subwords of each text, and ``turn``, which spreads texts evenly from 0 to 1."""
+    """``ids`` of the subwords of each text, and its ``turn``."""
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = np.min_scalar_type(_tokenizer(tokenizer).vocab_size())
         for batch in pieces(batches, limit=2 << 20):
-            ids, offsets = subwords(batch.column("text").to_pylist(), tokenizer)
-            data = pa.py_buffer(ids.astype(kind).tobytes())
-            ends = pa.py_buffer((offsets * kind.itemsize).astype(np.int32).tobytes())
-            texts = pa.Array.from_buffers(pa.binary(), len(batch), [None, ends, data])
+            texts = _packed(*subwords(batch.column("text").to_pylist(), tokenizer), kind)
             yield pa.RecordBatch.from_arrays([batch.column("turn"), texts], ["turn", "ids"])
 
-    turn = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 40)) / F.lit(float(1 << 40))
-    return documents.select(turn.alias("turn"), "text").mapInArrow(split, "turn double, ids binary")
+    return documents.select(_turn().alias("turn"), "text").mapInArrow(split, "turn double, ids binary")
 
 
 def _total(rows: DataFrame) -> np.ndarray | float:
@@ -119,17 +129,20 @@ def _total(rows: DataFrame) -> np.ndarray | float:
 
 def fit_attention(documents: DataFrame, tokenizer: str) -> AttentionModel:
     """Fit the model on all texts, each of which is used in at least one round."""
-    context = documents.sparkSession.sparkContext
+    return _fit(cut_lineage(_subword_table(documents, tokenizer)), tokenizer)
+
+
+def _fit(table: DataFrame, tokenizer: str) -> AttentionModel:
+    """Fit the model on a stored table with the ``ids`` and the ``turn`` of each text."""
+    context = table.sparkSession.sparkContext
     model = _tokenizer(tokenizer)
     size, end = model.vocab_size(), model.eos_id()
     kind = np.min_scalar_type(size)
-    table = cut_lineage(_subword_table(documents, tokenizer))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(size)
         for batch in batches:
-            for ids in batch.column("ids"):
-                total += np.bincount(np.frombuffer(ids.as_buffer(), kind), minlength=size)
+            total += np.bincount(_unpacked(batch.column("ids"), kind)[0], minlength=size)
         yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()])], ["counts"])
 
     counts = np.zeros(size) + _total(table.select("ids").mapInArrow(count, "counts binary"))
@@ -146,8 +159,7 @@ def fit_attention(documents: DataFrame, tokenizer: str) -> AttentionModel:
             # Other tasks of this process start from the same object.
             own = deepcopy(shared.value)
             for batch in pieces(batches, "ids", limit=2 << 20):
-                texts = [np.frombuffer(ids.as_buffer(), kind) for ids in batch.column("ids")]
-                own.learn(np.concatenate(texts), np.cumsum([0, *map(len, texts)]), rate)
+                own.learn(*_unpacked(batch.column("ids"), kind), rate)
             if own.learned is not None:
                 yield pa.RecordBatch.from_arrays([pa.array([own.sums().tobytes()])], ["sums"])
 
@@ -181,9 +193,9 @@ def score_texts(documents: DataFrame, training: Column, tokenizer: str) -> DataF
     frequent = counts.where(F.col("count") >= total.n / FREQUENT).orderBy("word").toPandas()
     context = documents.sparkSession.sparkContext
     shared = context.broadcast((frequent["word"].to_numpy(np.int64), frequent["count"].to_numpy(np.int64)))
-    attention = context.broadcast(fit_attention(learned, tokenizer))
+    kind = np.min_scalar_type(_tokenizer(tokenizer).vocab_size())
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, times = shared.value
         logs = np.log10((times + 0.5) / divisor)
         for batch in pieces(batches, limit=2 << 20):
@@ -196,27 +208,38 @@ def score_texts(documents: DataFrame, training: Column, tokenizer: str) -> DataF
             known = words[place] == hashes if len(words) else np.zeros(len(hashes), bool)
             base = np.bincount(text[known], logs[place[known]], len(texts)) if len(words) else np.zeros(len(texts))
             rare, rare_text = hashes[~known], text[~known]
-            ids, offsets = subwords(texts.to_pylist(), tokenizer)
             ends = np.append(0, np.cumsum(np.bincount(rare_text, minlength=len(texts)))).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("doc_id"),
                     batch.column("training"),
+                    batch.column("turn"),
                     pa.array(sizes.astype(np.int64)),
                     pa.array(np.bincount(text[known], minlength=len(texts)).astype(np.int64)),
                     pa.array(base),
-                    pa.array(attention.value.log10(ids, offsets)),
+                    _packed(*subwords(texts.to_pylist(), tokenizer), kind),
                     pa.ListArray.from_arrays(ends, rare),
                 ],
-                ["doc_id", "training", "n_tokens", "known", "base", "score", "rare"],
+                ["doc_id", "training", "turn", "n_tokens", "known", "base", "ids", "rare"],
             )
 
-    schema = "doc_id bigint, training boolean, n_tokens bigint, known bigint, base double, score double, rare array<bigint>"
+    schema = "doc_id bigint, training boolean, turn double, n_tokens bigint, known bigint, base double, ids binary"
+    found = documents.withColumn("turn", _turn()).mapInArrow(read, f"{schema}, rare array<bigint>")
     # The number of a row is only fixed once it is stored.
-    scored = cut_lineage(documents.mapInArrow(score, schema).withColumn("row", F.monotonically_increasing_id()))
+    stored = cut_lineage(found.withColumn("row", F.monotonically_increasing_id()))
+    attention = context.broadcast(_fit(stored.where("training").select("turn", "ids"), tokenizer))
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in pieces(batches, "ids", limit=2 << 20):
+            scores = pa.array(attention.value.log10(*_unpacked(batch.column("ids"), kind)))
+            yield batch.drop_columns("ids").append_column("score", scores)
+
+    scored = stored.drop("turn", "rare").mapInArrow(
+        score, "doc_id bigint, training boolean, n_tokens bigint, known bigint, base double, row bigint, score double"
+    )
     times = F.coalesce("count", F.lit(0))
     rest = (
-        scored.select("row", F.explode("rare").alias("word"))
+        stored.select("row", F.explode("rare").alias("word"))
         .groupBy("row", "word")
         .agg(F.count("*").alias("n"))
         .join(counts, "word", "left")
@@ -226,7 +249,7 @@ def score_texts(documents: DataFrame, training: Column, tokenizer: str) -> DataF
             F.sum(F.when(times > 0, F.col("n")).otherwise(0)).alias("more_known"),
         )
     )
-    return scored.drop("rare").join(rest, "row", "left").select(
+    return scored.join(rest, "row", "left").select(
         "doc_id",
         "training",
         "n_tokens",
